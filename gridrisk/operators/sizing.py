@@ -1,0 +1,21 @@
+"""Broadcasting with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups and per-state rollups are far below this; anything larger joins
+# through a shuffle instead of being copied to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
+
+    Use on inputs read from storage (a lookup table); a side derived from one
+    such input inherits its bound.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
