@@ -14,13 +14,26 @@ JSON_TYPE = "application/json"
 MISSING_NUMBER_TEXTS = ("nan", "NaN")
 
 
-def _form_value(pairs: F.Column, name: str) -> F.Column:
-    # First pair whose decoded key is ``name``: its decoded value, '' when it
-    # has no '='; null when the key is absent.
-    hits = F.filter(pairs, lambda p: F.try_url_decode(F.split(p, "=", 2)[0]) == F.lit(name))
-    first = F.get(hits, 0)
-    parts = F.split(first, "=", 2)
-    return F.when(first.isNotNull(), F.coalesce(F.try_url_decode(F.get(parts, 1)), F.lit("")))
+def _decoded_pairs(body: F.Column) -> F.Column:
+    # Form text as (key, value) pairs, each decoded once; a pair with no '='
+    # has the empty value.
+    def pair(p):
+        kv = F.split(p, "=", 2)
+        return F.struct(
+            F.try_url_decode(F.get(kv, 0)).alias("k"), F.coalesce(F.try_url_decode(F.get(kv, 1)), F.lit("")).alias("v")
+        )
+
+    return F.transform(F.split(body, "&"), pair)
+
+
+def _lookup(name: str) -> F.Column:
+    # (present, value) of one input: from the JSON map, or the first form
+    # pair with that key.
+    hits = F.filter(F.col("_pairs"), lambda x: x["k"] == F.lit(name))
+    return F.when(
+        F.col("_json"),
+        F.struct(F.map_contains_key("_map", name).alias("present"), F.try_element_at("_map", F.lit(name)).alias("value")),
+    ).otherwise(F.struct((F.size(hits) > 0).alias("present"), F.get(hits, 0)["v"].alias("value")))
 
 
 def coerce_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -33,41 +46,50 @@ def coerce_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)
     JSON null, empty or other text is null with an error. An absent text
     input is an error; an empty, null or unparseable body gives null inputs
     and an error. ``errors`` is empty exactly when the row can be scored.
+
+    The work is staged so that each body is parsed once and each input
+    looked up once; the optimizer keeps those stages apart rather than
+    repeating the lookups in every expression that uses them.
     """
     is_json = F.lower(strip("content_type")).startswith(JSON_TYPE)
-    parsed = F.from_json(F.col("body"), "map<string,string>")
-    pairs = F.split(F.col("body"), "&")
-    body_ok = F.when(is_json, parsed.isNotNull()).otherwise(F.length(strip("body")) > 0)
-    staged = requests.select(
-        *keep, is_json.alias("_json"), parsed.alias("_map"), pairs.alias("_pairs"), F.coalesce(body_ok, F.lit(False)).alias("_ok")
+    parsed = requests.select(
+        *keep,
+        is_json.alias("_json"),
+        F.when(is_json, F.from_json(F.col("body"), "map<string,string>")).alias("_map"),
+        F.when(~is_json, _decoded_pairs(F.col("body"))).alias("_pairs"),
+        F.when(~is_json, F.length(strip("body")) > 0).alias("_form_ok"),
     )
-
-    def present(name: str) -> F.Column:
-        return F.when(F.col("_json"), F.map_contains_key("_map", name)).otherwise(
-            _form_value(F.col("_pairs"), name).isNotNull()
-        )
-
-    def raw(name: str) -> F.Column:
-        return F.when(F.col("_json"), F.try_element_at("_map", F.lit(name))).otherwise(
-            _form_value(F.col("_pairs"), name)
-        )
-
-    out, errors = [], [F.when(~F.col("_ok"), F.lit("body: empty or not parseable"))]
+    parsed = parsed.withColumn(
+        "_ok", F.coalesce(F.when(F.col("_json"), F.col("_map").isNotNull()).otherwise(F.col("_form_ok")), F.lit(False))
+    )
+    inputs = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
+    found = parsed.select(*keep, "_ok", *[_lookup(c).alias(f"_in_{c}") for c in inputs])
+    stripped = found.select(
+        *keep,
+        "_ok",
+        *[F.col(f"_in_{c}") for c in inputs],
+        *[strip(F.col(f"_in_{c}.value")).alias(f"_s_{c}") for c in NUMERIC_FEATURES],
+    )
+    ok = F.col("_ok")
+    out, errors = [], [F.when(~ok, F.lit("body: empty or not parseable"))]
     for c in CATEGORICAL_FEATURES:
-        out.append(F.when(F.col("_ok"), raw(c)).alias(c))
-        errors.append(F.when(F.col("_ok") & ~present(c), F.lit(f"{c}: missing")))
+        out.append(F.when(ok, F.col(f"_in_{c}.value")).alias(c))
+        errors.append(F.when(ok & ~F.col(f"_in_{c}.present"), F.lit(f"{c}: missing")))
     for c in NUMERIC_FEATURES:
-        text = raw(c)
-        s = strip(text)
-        is_nan = s.isin(list(MISSING_NUMBER_TEXTS))
+        s = F.col(f"_s_{c}")
         is_num = s.rlike(NUMBER_PATTERN)
-        out.append(F.when(F.col("_ok") & is_num, s.try_cast("double")).alias(c))
+        is_nan = s.isin(list(MISSING_NUMBER_TEXTS))
+        out.append(F.when(ok & is_num, s.try_cast("double")).alias(c))
         errors.append(
-            F.when(F.col("_ok") & ~present(c), F.lit(f"{c}: missing"))
-            .when(F.col("_ok") & text.isNull(), F.lit(f"{c}: null"))
-            .when(F.col("_ok") & ~(is_num | is_nan), F.lit(f"{c}: not a number"))
+            F.when(ok & ~F.col(f"_in_{c}.present"), F.lit(f"{c}: missing"))
+            .when(ok & F.col(f"_in_{c}.value").isNull(), F.lit(f"{c}: null"))
+            .when(ok & ~(is_num | is_nan), F.lit(f"{c}: not a number"))
         )
-    return staged.select(*keep, *out, F.filter(F.array(*errors), lambda e: e.isNotNull()).alias("errors"))
+    # Emitting the row through a generator keeps later filters on ``errors``
+    # (accepted or rejected rows) above the parsing instead of inlining the
+    # parse into the filter condition.
+    row = F.struct(*keep, *out, F.array_compact(F.array(*errors)).alias("errors"))
+    return stripped.select(F.inline(F.array(row)))
 
 
 def accepted(coerced: DataFrame) -> DataFrame:
