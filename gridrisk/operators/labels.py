@@ -48,13 +48,16 @@ def risk_label(df: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
     """Add ``outage_risk``: 1 when SAIDI, storm count or property damage reaches
     its cutoff (``>=``), else 0. A null cutoff makes its test false.
 
-    The cutoffs enter as scalar subqueries, so the plan stays lazy and the
-    labelled table needs no join.
+    The three cutoffs enter as one struct-valued scalar subquery, so the
+    plan stays lazy and needs no join. The subquery reads ``df`` again:
+    checkpoint ``df`` first when it is expensive to recompute.
     """
     cutoffs = risk_cutoffs(df) if cutoffs is None else cutoffs
+    names = [name for name, _, _, _ in CUTOFFS]
+    cut = cutoffs.select(F.struct(*names).alias("_cut")).scalar()
     test = None
     for name, source, _, _ in CUTOFFS:
-        t = F.col(source) >= cutoffs.select(name).scalar()
+        t = F.col(source) >= cut[name]
         test = t if test is None else test | t
     return df.withColumn(TARGET, F.when(test, 1).otherwise(0))
 

@@ -17,7 +17,7 @@ from gridrisk.operators import prejoined as ops
 from gridrisk.operators.ordering import number_rows
 from gridrisk.operators.labels import class_distribution, risk_cutoffs, risk_label, sort_entities
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
-from gridrisk.session import run_folder
+from gridrisk.session import materialize, run_folder
 from gridrisk.sources.csv import csv_scan, csv_sink, read_back
 from gridrisk.sources.tables import read_table
 from gridrisk.plans.training import TRAINING_SCHEMA
@@ -86,9 +86,14 @@ def _merged(spark, data_dir):
 
 
 def collapse_prejoined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse, label, sort and write the pre-joined table; return the written rows in order."""
+    """Collapse, label, sort and write the pre-joined table; return the written rows in order.
+
+    The collapsed rows are written to the shared folder before labelling,
+    so the cutoffs do not repeat the three aggregation branches.
+    """
+    rows = materialize(ops.collapse(_merged(spark, data_dir)), "collapsed_rows")
     path = run_folder(spark, "collapse_prejoined")
-    write_collapsed(collapse_prejoined_rows(_merged(spark, data_dir)), path)
+    write_collapsed(sort_entities(risk_label(rows)).select(*TRAINING_COLUMNS), path)
     return sort_entities(read_back(spark, path, TRAINING_SCHEMA))
 
 

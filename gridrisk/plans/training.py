@@ -40,7 +40,7 @@ from gridrisk.operators.states import state_code_column
 from gridrisk.operators.storms import mode_smallest, storm_rollup, storm_state_rejects
 from gridrisk.operators.territory import county_count, county_profile
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
-from gridrisk.session import run_folder
+from gridrisk.session import materialize, run_folder
 from gridrisk.sources.csv import csv_sink, read_back
 from gridrisk.sources.tables import read_table
 
@@ -150,9 +150,15 @@ def write_training_table(df: DataFrame, path: str) -> dict:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled training table, write it as CSV, report its label
-    counts, and return the written table."""
+    counts, and return the written table.
+
+    The joined, filled rows are written to the shared folder first, so
+    the cutoffs and the labelled output read them instead of repeating the
+    joins, and a lost executor does not send the job back to the sources.
+    """
+    rows = materialize(unlabelled_rows(*_sources(spark, data_dir)), "training_rows")
     path = run_folder(spark, "training_table")
-    write_training_table(build_training_table(*_sources(spark, data_dir)), path)
+    write_training_table(risk_label(rows).select(*TRAINING_COLUMNS), path)
     return read_back(spark, path, TRAINING_SCHEMA)
 
 

@@ -52,3 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as parquet in a new folder under :func:`shared_dir` and read it back.
+
+    Cuts the lineage: later steps read the written table instead of
+    recomputing ``df``, and a lost executor costs a re-read, not a rerun.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
