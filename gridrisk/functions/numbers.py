@@ -51,3 +51,14 @@ def prefer_non_zero(primary: Column | str, fallback: Column | str) -> Column:
     """The primary value unless null or 0, then the fallback, then 0.0."""
     p = _col(primary)
     return F.coalesce(F.when(p != 0, p), _col(fallback), F.lit(0.0))
+
+
+# Money is summed as a decimal with six places, so a total does not depend on
+# the order rows are added in (and so not on partitioning); it is turned
+# back into a double once, at the end.
+MONEY = "decimal(38,6)"
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact, order-independent sum of a dollar column, as a decimal."""
+    return F.sum(_col(c).cast(MONEY))

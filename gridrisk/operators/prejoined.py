@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions import clean_key, prefer_non_zero, strip, to_number
+from gridrisk.functions.numbers import money_sum
 from gridrisk.schemas import KEY, UNKNOWN
 
 ORDER = "row_seq"
@@ -104,8 +105,8 @@ def event_totals(merged: DataFrame) -> DataFrame:
     totals counting each event once, by its first row."""
     return first_event_rows(merged).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("storm_event_count"),
-        F.sum("_first._property").alias("total_property_damage_usd"),
-        F.sum("_first._crops").alias("total_crop_damage_usd"),
+        money_sum("_first._property").cast("double").alias("total_property_damage_usd"),
+        money_sum("_first._crops").cast("double").alias("total_crop_damage_usd"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.functions.numbers import money_sum
 from gridrisk.functions import parse_amount, state_code_from_map
 from gridrisk.operators.states import add_state_code
 from gridrisk.schemas import UNKNOWN
@@ -50,15 +51,15 @@ def storm_rollup(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             F.count("event_id").alias("_ids"),
-            F.sum("property_usd").alias("_property"),
-            F.sum("crops_usd").alias("_crops"),
+            money_sum("property_usd").alias("_property"),
+            money_sum("crops_usd").alias("_crops"),
         )
     )
     return per_type.groupBy("state").agg(
         F.sum("_ids").alias("storm_event_count"),
         F.coalesce(_smallest_mode("event_type", "_rows"), F.lit(UNKNOWN)).alias("primary_storm_type"),
-        F.sum("_property").alias("total_property_damage_usd"),
-        F.sum("_crops").alias("total_crop_damage_usd"),
+        F.sum("_property").cast("double").alias("total_property_damage_usd"),
+        F.sum("_crops").cast("double").alias("total_crop_damage_usd"),
     )
 
 
@@ -95,6 +96,6 @@ def storm_state_rejects(storms: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("state")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(parse_amount("damage_property")).alias("property_damage_usd"),
+            money_sum(parse_amount("damage_property")).cast("double").alias("property_damage_usd"),
         )
     )

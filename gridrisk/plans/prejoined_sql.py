@@ -43,7 +43,7 @@ firsts AS (
   SELECT un, st, ev, first(p ORDER BY row_seq) AS p, first(c ORDER BY row_seq) AS c
   FROM m WHERE ev IS NOT NULL GROUP BY un, st, ev
 ),
-totals AS (SELECT un, st, sum(p) AS p, sum(c) AS c FROM firsts GROUP BY un, st),
+totals AS (SELECT un, st, CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE) AS p, CAST(sum(CAST(c AS DECIMAL(38,6))) AS DOUBLE) AS c FROM firsts GROUP BY un, st),
 types AS (
   SELECT un, st, ty FROM (
     SELECT un, st, ty, row_number() OVER (PARTITION BY un, st ORDER BY n DESC, f) AS rn

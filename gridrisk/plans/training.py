@@ -21,6 +21,7 @@ from gridrisk.functions import (
     state_code_or_original,
     to_number,
 )
+from gridrisk.functions.numbers import money_sum
 from gridrisk.operators.joins import join_entity, join_on_key, join_state
 from gridrisk.operators.labels import (
     class_distribution,
@@ -37,7 +38,7 @@ from gridrisk.operators.reliability import (
 )
 from gridrisk.operators.roster import conform_columns, drop_missing
 from gridrisk.operators.states import state_code_column
-from gridrisk.operators.storms import mode_smallest, storm_rollup, storm_state_rejects
+from gridrisk.operators.storms import coded_storms, mode_smallest, storm_rollup, storm_state_rejects
 from gridrisk.operators.territory import county_count, county_profile
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
 from gridrisk.session import materialize, run_folder
@@ -156,12 +157,18 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the cutoffs and the labelled output read them instead of repeating the
     joins, and a lost executor does not send the job back to the sources.
     """
-    rows = materialize(unlabelled_rows(*_sources(spark, data_dir)), "training_rows")
     path = run_folder(spark, "training_table")
-    write_training_table(risk_label(rows).select(*TRAINING_COLUMNS), path)
+    write_training_table(labelled_rows(spark, data_dir), path)
     return read_back(spark, path, TRAINING_SCHEMA)
 
 
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training rows, with the joined, filled rows written to the
+    shared folder first so the cutoffs and the labels read them once each."""
+    rows = materialize(unlabelled_rows(*_sources(spark, data_dir)), "training_rows")
+    return risk_label(rows).select(*TRAINING_COLUMNS)
+
+
 def wide_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide utility profile, write it as CSV, report its row count,
     and return the written table."""
@@ -298,13 +305,13 @@ def risk_cutoffs_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per label, with the total."""
-    return class_distribution(build_training_table(*_sources(spark, data_dir)))
+    return class_distribution(labelled_rows(spark, data_dir))
 
 
 def high_risk_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows labelled high risk (cutoffs over the whole table)."""
     return (
-        build_training_table(*_sources(spark, data_dir))
+        labelled_rows(spark, data_dir)
         .where(F.col(TARGET) == 1)
         .select(
             "utility_number",
@@ -319,4 +326,29 @@ def high_risk_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and high-risk share per state of the training table."""
-    return risk_by_state(build_training_table(*_sources(spark, data_dir)))
+    return risk_by_state(labelled_rows(spark, data_dir))
+
+
+def storm_type_profile(storms: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per state code and exact event type: storm rows, rows with an id,
+    distinct ids, and parsed property and crop damage.
+
+    Shows which storm types drive each state's totals in the rollup: summed
+    over types, rows with an id and damages equal the state's rollup values.
+    """
+    coded = coded_storms(storms, codes)
+    per_id = coded.groupBy("state", "event_type", "event_id").agg(
+        F.count(F.lit(1)).alias("_n"), money_sum("property_usd").alias("_p"), money_sum("crops_usd").alias("_c")
+    )
+    return per_id.groupBy("state", "event_type").agg(
+        F.sum("_n").alias("storm_rows"),
+        F.coalesce(F.sum(F.when(F.col("event_id").isNotNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("id_rows"),
+        F.count("event_id").alias("distinct_ids"),
+        F.sum("_p").cast("double").alias("property_damage_usd"),
+        F.sum("_c").cast("double").alias("crop_damage_usd"),
+    )
+
+
+def storm_type_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm rows, ids and damages per state code and event type."""
+    return storm_type_profile(_t(spark, data_dir, "storm_events"), _t(spark, data_dir, "state_codes"))

@@ -35,7 +35,7 @@ SELECT state, event_type, n FROM (
 _ROLLUP = """
 SELECT a.state, a.storm_event_count, coalesce(m.event_type, 'Unknown') AS primary_storm_type,
        a.p AS total_property_damage_usd, a.c AS total_crop_damage_usd
-FROM (SELECT state, count(event_id) AS storm_event_count, sum(p) AS p, sum(c) AS c FROM coded GROUP BY ALL) a
+FROM (SELECT state, count(event_id) AS storm_event_count, CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE) AS p, CAST(sum(CAST(c AS DECIMAL(38,6))) AS DOUBLE) AS c FROM coded GROUP BY ALL) a
 LEFT JOIN mode_smallest m USING (state)
 """
 
@@ -51,7 +51,7 @@ FROM (SELECT DISTINCT state FROM coded) s LEFT JOIN mode_smallest m USING (state
 """
 
 STORM_STATE_REJECTS_SQL = f"""
-SELECT e.state, count(*) AS "rows", sum({amount('e.damage_property')}) AS property_damage_usd
+SELECT e.state, count(*) AS "rows", CAST(sum(CAST({amount('e.damage_property')} AS DECIMAL(38,6))) AS DOUBLE) AS property_damage_usd
 FROM storm_events e LEFT JOIN state_codes c ON upper(e.state) = c.state_name
 WHERE c.state_code IS NULL GROUP BY e.state
 """
@@ -230,3 +230,10 @@ LEFT JOIN territory t ON r.utility_number IS NOT DISTINCT FROM t.utility_number
 LEFT JOIN ieee i ON r.utility_number IS NOT DISTINCT FROM i.utility_number AND r.state IS NOT DISTINCT FROM i.state
 LEFT JOIN rollup s ON r.state = s.state
 """
+
+STORM_TYPE_PROFILE_SQL = f"""
+WITH coded AS ({_CODED_STORMS})
+SELECT state, event_type, count(*) AS storm_rows, count(event_id) AS id_rows,
+       count(DISTINCT event_id) AS distinct_ids, CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE) AS property_damage_usd, CAST(sum(CAST(c AS DECIMAL(38,6))) AS DOUBLE) AS crop_damage_usd
+FROM coded GROUP BY state, event_type
+"""

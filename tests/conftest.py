@@ -54,28 +54,48 @@ def duck(directory: str):
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+def _plain(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
 def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(_plain(x) for x in r) for r in df.collect()]
 
 
 def rows_of_sql(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    return [tuple(_plain(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _shape(row):
+    # The row with every float replaced by a marker, for grouping.
+    return tuple("<f>" if isinstance(x, float) else x for x in row)
+
+
+def _floats(row):
+    return [x for x in row if isinstance(x, float)]
+
+
+def _close(a, b):
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
 
 
 def assert_same_rows(df, con, sql):
-    """Equal as multisets, doubles compared to nine significant digits."""
-    got = Counter(rows_of_spark(df))
-    want = Counter(rows_of_sql(con, sql))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    """Equal as multisets; doubles compared with a relative tolerance of 1e-9."""
+    got, want = rows_of_spark(df), rows_of_sql(con, sql)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    groups_got, groups_want = {}, {}
+    for r in got:
+        groups_got.setdefault(_shape(r), []).append(_floats(r))
+    for r in want:
+        groups_want.setdefault(_shape(r), []).append(_floats(r))
+    assert Counter({k: len(v) for k, v in groups_got.items()}) == Counter(
+        {k: len(v) for k, v in groups_want.items()}
+    ), f"shapes differ: {list(set(groups_got) ^ set(groups_want))[:5]}"
+    for k, rows in groups_got.items():
+        a, b = sorted(rows), sorted(groups_want[k])
+        for x, y in zip(a, b):
+            assert _close(x, y), f"{k}: {x} != {y}"

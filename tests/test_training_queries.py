@@ -30,6 +30,7 @@ CASES = [
     (plans.risk_by_state_query, sql.RISK_BY_STATE_SQL),
     (plans.training_table, sql.TRAINING_TABLE_SQL),
     (plans.wide_profile, sql.WIDE_PROFILE_SQL),
+    (plans.storm_type_profile_query, sql.STORM_TYPE_PROFILE_SQL),
 ]
 
 
