@@ -52,7 +52,7 @@ types AS (
 ),
 collapsed AS (
   SELECT e.un AS utility_number, e.utility_name, e.st AS state, e.ownership, e.county_count, e.saidi_minutes,
-         e.saifi_interruptions, e.caidi_minutes, 0.0 AS population_served,
+         e.saifi_interruptions, e.caidi_minutes, CAST(0.0 AS DOUBLE) AS population_served,
          CAST(e.distinct_events AS DOUBLE) AS storm_event_count, coalesce(t.ty, 'Unknown') AS primary_storm_type,
          coalesce(s.p, 0.0) AS total_property_damage_usd, coalesce(s.c, 0.0) AS total_crop_damage_usd
   FROM entity e

@@ -1,6 +1,7 @@
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -55,6 +56,8 @@ def duck(directory: str):
 
 
 def _plain(v):
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if isinstance(v, (list, tuple)):
