@@ -17,7 +17,6 @@ from gridrisk.functions import (
     STORM_STATE_NAMES,
     clean_key,
     parse_amount,
-    prefer_non_null,
     state_code_or_original,
     to_number,
 )
