@@ -114,10 +114,16 @@ def fit_preprocessing(
     train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, output: str = FEATURES
 ) -> PipelineModel:
     """Fit the preprocessing on ``train`` only; returns stock MLlib stages."""
-    medians = fit_medians(train, numeric)
+    # Medians and modes come from one pass over the training rows; the
+    # scaling needs the filled values, so it takes a second pass.
+    row = train.agg(
+        *[F.median(_missing_to_null(c)).alias(f"med_{c}") for c in numeric],
+        *[F.mode(c, True).alias(f"mode_{c}") for c in categorical],
+    ).first()
+    medians = {c: row[f"med_{c}"] for c in numeric}
+    modes = {c: row[f"mode_{c}"] for c in categorical}
     filled = fill_medians(train, medians)
     scaling = fit_scaling(filled, numeric)
-    modes = fit_modes(train, categorical)
     stats = statistics_stage(medians, scaling, modes)
     indexer = StringIndexer(
         inputCols=[_filled(c) for c in categorical],
