@@ -54,8 +54,8 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, path: str, id_colum
     ``old_shard`` tells where a document lies now, from 0. A document weighs the
     UTF-8 bytes of its text (null: none) plus 1. Shards that gain or lose documents are
     written under ``path``, one folder each; the rest stay where they are. Returns all
-    documents with ``shard`` and ``slot`` (gapless from 0 in each shard); columns
-    of these names give way. Repeated rows are kept as rows of their own.
+    documents with ``shard`` and their place there, which :func:`number_slots` turns into
+    a slot; columns of these names give way. Repeated rows are kept as rows of their own.
 
     Whole stretches of documents move together. Each shard ends within about one
     hundredth of its capacity, or one document if documents are longer than that.
@@ -67,7 +67,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, path: str, id_colum
     sizes = {r.old: r.bytes for r in docs.groupBy("old").agg(F.sum(size).alias("bytes")).collect()}
     total = sum(sizes.values())
     if not total:
-        return docs.drop("old").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return docs.withColumns({"shard": F.lit(0), "bin": F.lit(0).cast("long"), "place": F.lit(0)})
     capacities = [(total * (k + 1)) // shards - (total * k) // shards for k in range(shards)]
     flow = cheapest_transfers([sizes.get(i, 0) for i in range(max(sizes) + 1)], capacities)
 
@@ -105,11 +105,19 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, path: str, id_colum
     found = spark.read.schema(placed.schema).parquet(path)
     if len(affected) < shards:
         found = found.unionByName(placed.where(~moved))
-    # Documents of one bin that share a shard are neighbours, so places count on without gaps.
-    bins = found.groupBy("shard", "old", "bin").agg(F.count("*").alias("n"), F.min("place").alias("least"))
+    return found
+
+
+def number_slots(placed: DataFrame) -> DataFrame:
+    """Turn the places that :func:`reshard` gives into ``slot``, gapless from 0 in each shard.
+
+    Documents of one bin that share a shard are neighbours, so places count on without
+    gaps. Select what is needed of the texts first: rows are shuffled here.
+    """
+    bins = placed.groupBy("shard", "old", "bin").agg(F.count("*").alias("n"), F.min("place").alias("least"))
     earlier = Window.partitionBy("shard").orderBy("old", "bin")
     starts = bins.select("shard", "old", "bin", (F.sum("n").over(earlier) - F.col("n") - F.col("least")).alias("start"))
-    slots = found.join(starts, ["shard", "old", "bin"]).withColumn("slot", F.col("start") + F.col("place"))
+    slots = placed.join(starts, ["shard", "old", "bin"]).withColumn("slot", F.col("start") + F.col("place"))
     return slots.drop("start", "place", "bin", "old")
 
 
@@ -124,12 +132,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     by_source = F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(8))
     found = reshard(docs, by_source, 8, run_folder(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
-    return found.select(
+    digests = found.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"),
+        *("shard", "old", "bin", "place"),
     )
+    columns = ["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long")]
+    return number_slots(digests).select(*columns, F.lit(None).cast("int").alias("grown_shard"))
