@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,7 @@ SKETCH = 48
 SHARED = 18
 #: Least estimate from a union's sketch, by the same margin.
 ESTIMATE = 0.375
+BLOCK = 1000  # documents compared with each other, or with another block, in one task
 CACHED_WORDS = 500_000  # words a worker remembers, about 70 MB
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well spread bits
@@ -122,6 +124,42 @@ def _can_be_similar(a: Column, b: Column, common: Column) -> Column:
     return common * 100 >= (a + b - common) * SIMILAR
 
 
+def _compared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Similar pairs of different groups. Documents of the largest group are looked up, not looked for."""
+    sizes = rows["shingles"].map(len).to_numpy()
+    values, owner = np.concatenate(rows["shingles"].to_numpy()), np.repeat(np.arange(len(rows)), sizes)
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    group = pd.factorize(rows["component"])[0]
+    ids, pairs = rows["id"].to_numpy(), []
+    for row in np.flatnonzero(group != np.bincount(group).argmax()):
+        start, stop = (np.searchsorted(values, rows["shingles"].iat[row], side) for side in ("left", "right"))
+        n = stop - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(owner[at], minlength=len(rows))
+        alike = (common * 100 >= (sizes + sizes[row] - common) * SIMILAR) & (group != group[row])
+        pairs += [(ids[row], other) for other in ids[alike]]
+    return pd.DataFrame(pairs, columns=["a", "b"])
+
+
+def links_across_groups(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs ``a``, ``b`` that meet in ``lists`` (``value``, ``id``, ``component``) but belong to different components.
+
+    Documents that lists join, directly or not, are compared in blocks of about
+    :data:`BLOCK`, two blocks to a task, on their full sets. Only similar pairs leave a task.
+    """
+    kind = dict(lists.dtypes)["id"]
+    first = lists.groupBy("value").agg(F.min("id").alias("b"))
+    areas = components(lists.join(first, "value").select(F.col("id").alias("a"), "b"))
+    placed = lists.select("id", "component").distinct().join(areas.select(F.col("node").alias("id"), F.col("component").alias("area")), "id", "left")
+    placed = placed.withColumn("area", F.coalesce("area", "id"))
+    blocks = placed.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("id"), "blocks")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, mine).alias("x"), F.greatest(k, mine).alias("y")))
+    dealt = placed.join(blocks, "area").select("id", "component", "area", F.explode(meets).alias("pair"))
+    return dealt.join(sets, "id").groupBy("area", "pair").applyInPandas(_compared, f"a {kind}, b {kind}")
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -140,14 +178,11 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     met = docs.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     sets = materialize(met.mapInArrow(_full, f"id {kind}, shingles array<long>"), "shingles")
 
-    def candidates(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-        found = a.alias("p").join(b.alias("q"), F.expr("p.value = q.value") & condition)
-        return found.select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
-
     leaders = lists.groupBy("value").agg(F.max("typical").alias("typical"))
     leaders = lists.join(leaders, ["value", "typical"]).groupBy("value").agg(F.min("id").alias("id"), F.min_by("n", "id").alias("n"))
     near = _can_be_similar(F.col("p.n"), F.col("q.n"), F.least("p.n", "q.n"))
-    links = materialize(similar(candidates(lists, leaders, F.expr("p.id != q.id") & near), sets), "links")
+    stars = lists.alias("p").join(leaders.alias("q"), F.expr("p.value = q.value and p.id != q.id") & near)
+    links = materialize(similar(stars.select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct(), sets), "links")
     groups = components(links)
 
     # Lists that still hold several groups, and what their documents can have in common with any other.
@@ -161,10 +196,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     least = still.groupBy("value").agg(F.min("n").alias("least"))
     # The best partner is as small as the list allows, but holds all that is shared.
     still = still.join(least, "value").where(_can_be_similar(F.col("n"), F.greatest("least", "most"), F.col("most")))
-    still = materialize(still.select("value", "id", "n", "component", "most"), "open-lists")
-    near = _can_be_similar(F.col("p.n"), F.col("q.n"), F.least("p.most", "q.most"))
-    pairs = candidates(still, still, F.expr("p.id < q.id and p.component != q.component") & near)
-    more = similar(pairs, sets)
+    still = materialize(still.select("value", "id", "component"), "open-lists")
+    more = links_across_groups(still, sets)
     named = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     groups = components(named)
 

@@ -30,7 +30,8 @@ def _check(docs, rows):
     assert all(r.kept == (r.id == r.component_id) for r in got)
 
 
-def test_edited_copies(spark):
+def test_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 7)  # so that groups are compared in several blocks
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(3000)]
     rows = []
