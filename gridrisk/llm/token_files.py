@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from gridrisk.session import run_folder
 from gridrisk.sources.tables import read_table
 
 BLOCK_IDS = 1 << 18  # a block closes once it holds so many ids
-CACHED_WORDS = 300_000  # words a worker remembers, about 60 MB
+CACHED_WORDS = 1_000_000  # words a worker remembers, about 150 MB
 
 BLOCK_SCHEMA = "part int, first long, bits int, doc_ids array<long>, ends array<int>, packed binary"
 _ARROW_BLOCK = pa.schema(
@@ -52,15 +53,16 @@ def bits_for(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids in ``bits`` bits each. Eight ids fill ``bits`` whole bytes, so each of the eight has a fixed place."""
-    groups = np.zeros(-(-len(ids) // 8) * 8, np.uint64)
+    kind = np.uint32 if bits <= 25 else np.uint64  # the least that holds an id shifted by up to 7
+    groups = np.zeros(-(-len(ids) // 8) * 8, kind)
     groups[: len(ids)] = ids
     groups = groups.reshape(-1, 8)
     out = np.zeros((len(groups), bits + 1), np.uint8)
     for place in range(8):
         byte, shift = divmod(place * bits, 8)
-        value = groups[:, place] << np.uint64(shift)
+        value = groups[:, place] << kind(shift)
         for k in range((shift + bits + 7) // 8):
-            out[:, byte + k] |= (value >> np.uint64(8 * k)).astype(np.uint8)
+            out[:, byte + k] |= (value >> kind(8 * k)).astype(np.uint8)
     return out[:, :bits].tobytes()
 
 
@@ -68,46 +70,60 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a packed block, reading only the bytes that hold them."""
     group, last = start // 8, -(-stop // 8)
     data = np.frombuffer(packed, np.uint8, (last - group) * bits, group * bits).reshape(-1, bits)
+    kind = np.uint32 if bits <= 25 else np.uint64
     out = np.empty((last - group, 8), np.uint32)
     for place in range(8):
         byte, shift = divmod(place * bits, 8)
-        value = np.zeros(len(data), np.uint64)
+        value = np.zeros(len(data), kind)
         for k in range((shift + bits + 7) // 8):
-            value |= data[:, byte + k].astype(np.uint64) << np.uint64(8 * k)
-        out[:, place] = (value >> np.uint64(shift)) & np.uint64((1 << bits) - 1)
+            value |= data[:, byte + k].astype(kind) << kind(8 * k)
+        out[:, place] = (value >> kind(shift)) & kind((1 << bits) - 1)
     return out.reshape(-1)[start - group * 8 : stop - group * 8]
 
 
-class WordEncoder:
-    """Encodes texts word by word with a ``tokenizers`` file, remembering the words it has seen.
+#: The character that stands for each byte in a byte-level vocabulary: its own where it prints, else one from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = dict(zip(sorted(set(range(256)) - _PRINTED), range(256, 512))) | {b: b for b in _PRINTED}
 
-    For tokenizers that never join characters across a space or a newline, as
-    those that drop white space do, the ids of a text are those of its words
-    in turn.
+
+class WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit integers, encoded with a ``tokenizers`` file when first asked for.
+
+    For byte-level tokenizers that normalize (NFC) and lower their text, drop
+    white space and part letters from punctuation: the ids of a text are those of its
+    words in turn, capitals and a full stop at the end don't change how a word is
+    encoded, and a word of small letters goes to the vocabulary's merges as it is.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(".,")
+        if len(stem) < len(word) and "a" <= stem[-1:].lower() <= "z":
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
+            letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(self.known.__getitem__, words))
+    def of_text(self, text: str | None) -> bytes:
+        """The ids of a whole text; a null text has none."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-_encoders: dict[str, WordEncoder] = {}  # a worker's own, kept between its tasks
+_encoders: dict[str, WordIds] = {}  # a worker's own, kept between its tasks
 
 
 def write_token_file(
@@ -126,7 +142,7 @@ def write_token_file(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _encoders:
-            _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+            _encoders[tokenizer_file] = WordIds(tokenizer_file)
         encoder = _encoders[tokenizer_file]
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, ids, size = [], [], [], 0
@@ -136,7 +152,8 @@ def write_token_file(
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ARROW_BLOCK)], schema=_ARROW_BLOCK)
 
         for batch in batches:
-            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(v.as_py() for v in batch.column(1))):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = encoder.of_text(text.as_py())
                 size += len(found) // 4 + 1
                 doc_ids.append(doc_id)
                 ends.append(size)
