@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -22,9 +23,11 @@ from gridrisk.sources.tables import read_table
 
 #: Cuts a text into the pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above has it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Coarser cuts at white space only: a piece never crosses them, so their ids can be remembered whole.
-CHUNK_PATTERN = r" ?\S+|\s+(?!\S)|\s+"
-CACHED_CHUNKS = 300_000  # chunks and pieces a worker remembers, about 60 MB each
+CHUNK_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+CACHED_CHUNKS = 600_000  # chunks and pieces a worker remembers, about 90 MB each
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -98,7 +101,7 @@ class CorpusEncoder:
         import regex
 
         self.ranks = ranks
-        self.cut = regex.compile(CHUNK_PATTERN).findall
+        self.cut = re.compile(CHUNK_PATTERN).findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
