@@ -134,8 +134,8 @@ def fit_preprocessing(
     encoder = OneHotEncoder(
         inputCols=[f"{c}__index" for c in categorical],
         outputCols=[f"{c}__onehot" for c in categorical],
-        dropLast=True,
-        handleInvalid="keep",
+        dropLast=True,  # the last index is the indexer's for unseen values
+        handleInvalid="error",
     )
     encoder_model = encoder.fit(indexer.transform(stats.transform(train)))
     assembler = VectorAssembler(
@@ -146,9 +146,11 @@ def fit_preprocessing(
     return PipelineModel(stages=[stats, indexer, encoder_model, assembler])
 
 
-def drop_work_columns(df: DataFrame) -> DataFrame:
-    """Drop the intermediate ``__`` columns the preprocessing adds."""
-    return df.drop(*[c for c in df.columns if "__" in c])
+def drop_work_columns(df: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> DataFrame:
+    """Drop the intermediate columns the preprocessing adds, and no others."""
+    own = [_scaled(c) for c in numeric]
+    own += [name for c in categorical for name in (_filled(c), f"{c}__index", f"{c}__onehot")]
+    return df.drop(*own)
 
 
 # ---------------------------------------------------------------- weights

@@ -18,7 +18,8 @@ def _decoded_pairs(body: F.Column) -> F.Column:
     # Form text as (key, value) pairs, each decoded once; a pair with no '='
     # has the empty value.
     def pair(p):
-        kv = F.split(p, "=", 2)
+        # A percent sign that starts no escape stands for itself.
+        kv = F.split(F.regexp_replace(p, "%(?![0-9A-Fa-f]{2})", "%25"), "=", 2)
         return F.struct(
             F.try_url_decode(F.get(kv, 0)).alias("k"), F.coalesce(F.try_url_decode(F.get(kv, 1)), F.lit("")).alias("v")
         )
@@ -52,10 +53,14 @@ def coerce_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)
     repeating the lookups in every expression that uses them.
     """
     is_json = F.lower(strip("content_type")).startswith(JSON_TYPE)
+    # As the only element of a list, an object can't be followed by anything.
+    listed = F.when(strip("body").endswith("}"), F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    objects = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    whole = F.size(objects) == 1
     parsed = requests.select(
         *keep,
         is_json.alias("_json"),
-        F.when(is_json, F.from_json(F.col("body"), "map<string,string>")).alias("_map"),
+        F.when(is_json & whole, F.get(objects, 0)).alias("_map"),
         F.when(~is_json, _decoded_pairs(F.col("body"))).alias("_pairs"),
         F.when(~is_json, F.length(strip("body")) > 0).alias("_form_ok"),
     )

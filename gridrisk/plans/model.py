@@ -85,7 +85,9 @@ def stored_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     home = model_home(spark, data_dir)
     try:
         return load_model(f"{home}/model")
-    except Exception:  # no stored model yet
+    except Exception as error:
+        if "does not exist" not in str(error) and "PATH_NOT_FOUND" not in str(error):
+            raise  # there is a model, but it can't be read
         train_and_record(spark, _training(spark, data_dir), home)
         return load_model(f"{home}/model")
 

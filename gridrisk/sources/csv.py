@@ -37,6 +37,7 @@ def _read_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
         escape='"',
         quote='"',
         multiLine=multi_line,
+        enforceSchema=False,  # a file whose header differs is an error, not read by position
         nullValue=_UNQUOTED_EMPTY,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -97,7 +97,7 @@ def sheet_rows(content: bytes, sheet: str):
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         member = _sheet_member(zf, sheet)
         if member is None:
-            return
+            raise ValueError(f"no sheet {sheet!r}")
         strings = _shared_strings(zf)
         next_row = 0
         for _, el in ET.iterparse(zf.open(member)):
@@ -121,11 +121,14 @@ def _decode(sheet: str):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 rows = []
-                for row_no, cells in sheet_rows(bytes(content), sheet):
-                    rows.append((path, row_no, cells))
-                    if len(rows) >= _BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=["path", "row_no", "cells"])
-                        rows = []
+                try:
+                    for row_no, cells in sheet_rows(bytes(content), sheet):
+                        rows.append((path, row_no, cells))
+                        if len(rows) >= _BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=["path", "row_no", "cells"])
+                            rows = []
+                except ValueError as error:
+                    raise ValueError(f"{path}: {error}") from error
                 if rows:
                     yield pd.DataFrame(rows, columns=["path", "row_no", "cells"])
 
@@ -151,20 +154,24 @@ def workbook_scan(
     """Read a sheet whose header is on ``header_row`` (0 or 1) from many workbooks.
 
     ``columns`` maps header texts to output names (in output order); every
-    value stays text, whole numbers without ``.0``, omitted cells null. The
-    header is taken from one workbook; the others must share it.
+    value stays text, whole numbers without ``.0``, omitted cells null. Columns
+    are found by each workbook's own header; one without them is an error.
     """
     cells = sheet_cells(spark, paths, sheet)
-    header = cells.where(F.col("row_no") == header_row).select("cells").first()
-    if header is None:
-        raise ValueError(f"no header row {header_row} in sheet {sheet!r}")
-    names = [(h or "").strip() for h in header["cells"]]
-    absent = [c for c in columns if c not in names]
-    if absent:
-        raise ValueError(f"columns not in sheet {sheet!r}: {', '.join(absent)}")
-    return cells.where(F.col("row_no") > header_row).select(
-        *[F.get("cells", names.index(src)).alias(dst) for src, dst in columns.items()]
+    # One row per workbook.
+    headers = cells.where(F.col("row_no") == header_row).select(
+        "path", F.transform("cells", lambda h: F.trim(F.coalesce(h, F.lit("")))).alias("names")
     )
+    if headers.isEmpty():
+        raise ValueError(f"no header row {header_row} in sheet {sheet!r}")
+
+    def value(source: str) -> F.Column:
+        place = F.array_position("names", source)
+        absent = F.concat(F.col("path"), F.lit(f": no column {source!r} in sheet {sheet!r}"))
+        return F.when(place > 0, F.get("cells", place.cast("int") - 1)).otherwise(F.raise_error(absent))
+
+    rows = cells.where(F.col("row_no") > header_row).join(headers, "path", "left")
+    return rows.select(*[value(source).alias(name) for source, name in columns.items()])
 
 
 # Header texts of the roster and territory sheets and their column names.

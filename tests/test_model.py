@@ -78,9 +78,15 @@ def test_one_hot_unseen_is_zero(spark, training):
     prep = feat.fit_preprocessing(training)
     odd = training.limit(1).withColumn("state", F.lit("ZZ-unseen"))
     out = prep.transform(odd).select(F.col("features")).first()[0].toArray()
-    n_states = training.where(F.col("state").isNotNull()).select("state").distinct().count()
-    block = out[8 : 8 + n_states]
-    assert sum(block) == 0.0
+    counts = [training.where(F.col(c).isNotNull()).select(c).distinct().count() for c in feat.CATEGORICAL_FEATURES]
+    assert len(out) == 8 + sum(counts)
+    assert sum(out[8:]) == len(counts) - 1  # one indicator for each category but the unseen
+
+
+def test_only_own_work_columns_are_dropped(spark, training):
+    rows = training.limit(1).withColumn("source__id", F.lit(7))
+    out = feat.drop_work_columns(feat.fit_preprocessing(training).transform(rows))
+    assert set(out.columns) == {*rows.columns, "features"}
 
 
 def test_feature_contract_names_all_missing(spark, training):

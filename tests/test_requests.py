@@ -60,3 +60,13 @@ def test_rejects(spark):
         assert got[i]["errors"], i
     assert got[5]["state"] is None
     assert got[10]["errors"] == [] and got[10]["state"] is None
+
+
+def test_strict_bodies(spark):
+    # Made-up request bodies.
+    bodies = ['{"state": "TX"} junk', '{"state": "TX"}{"state": "NY"}', "{'state': 'TX'}", '{"state": "TX"}]', ' {"state": "TX"} ']
+    rows = [(i, "application/json", b) for i, b in enumerate(bodies)]
+    rows.append((9, "application/x-www-form-urlencoded", "ownership=100%&state=a%20b"))
+    got = {r.request_id: r for r in coerce_requests(spark.createDataFrame(rows, "request_id long, content_type string, body string")).collect()}
+    assert [got[i].state for i in range(5)] == [None, None, None, None, "TX"]
+    assert (got[9].ownership, got[9].state) == ("100%", "a b")
