@@ -54,11 +54,25 @@ def prefer_non_zero(primary: Column | str, fallback: Column | str) -> Column:
 
 
 # Money is summed as a decimal with six places, so a total does not depend on
-# the order rows are added in (and so not on partitioning); it is turned
-# back into a double once, at the end.
+# the order rows are added in (and so not on partitioning). Amounts that such a
+# decimal can't hold, huge ones and tiny fractions, are summed apart as doubles.
 MONEY = "decimal(38,6)"
+LARGEST_DECIMAL_AMOUNT = 1e15
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact, order-independent sum of a dollar column, as a decimal."""
-    return F.sum(_col(c).cast(MONEY))
+    """Sum of a dollar column in two parts, which :func:`dollars` adds up."""
+    value = _col(c)
+    exact = F.when(F.abs(value) < LARGEST_DECIMAL_AMOUNT, value.try_cast(MONEY))
+    fits = F.coalesce(F.abs(exact.cast("double") - value) <= F.abs(value) * 1e-12, F.lit(False))
+    return F.struct(F.sum(F.when(fits, exact)).alias("exact"), F.sum(F.when(~fits, value)).alias("rest"))
+
+
+def money_total(c: str) -> Column:
+    """Sum of a column of sums that :func:`money_sum` made."""
+    return F.struct(F.sum(f"{c}.exact").alias("exact"), F.sum(f"{c}.rest").alias("rest"))
+
+
+def dollars(total: Column) -> Column:
+    """The two parts of a sum as one double; 0 where nothing was summed."""
+    return F.coalesce(total["exact"].cast("double"), F.lit(0.0)) + F.coalesce(total["rest"], F.lit(0.0))

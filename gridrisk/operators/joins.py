@@ -5,9 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridrisk.operators.sizing import broadcast_if_small
 from gridrisk.schemas import KEY
 
 
@@ -27,14 +25,10 @@ def join_entity(roster: DataFrame, counts: DataFrame, reliability: DataFrame) ->
     return join_on_key(join_on_key(roster, counts), reliability)
 
 
-def join_state(left: DataFrame, rollup: DataFrame, state: str = "state", bounded: bool = True) -> DataFrame:
+def join_state(left: DataFrame, rollup: DataFrame, state: str = "state") -> DataFrame:
     """Give each left row its state's whole storm totals (no apportioning).
 
-    A storm rollup has at most one row per code of a size-checked state
-    lookup (``bounded``), so it is broadcast and the left side is never
-    shuffled. Pass ``bounded=False`` for any other right side: it is then
-    counted before being broadcast.
+    Spark broadcasts the rollup where its measured size allows it.
     """
     r = rollup.withColumnRenamed(state, "_r_state")
-    r = F.broadcast(r) if bounded else broadcast_if_small(r)
     return left.join(r, left[state] == r["_r_state"], "left").drop("_r_state")

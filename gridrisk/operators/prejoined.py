@@ -1,26 +1,19 @@
 """Collapsing the pre-joined utility-by-storm table to one row per utility and state.
 
-"First" means the smallest ``row_seq`` (file order). Every aggregate is keyed
-and order-explicit, so results do not depend on partitioning. The work runs
-as three narrow branches that each read only their own columns and meet in a
-join on the key:
-
-* entity values (names, ownership, maxima) grouped by key, combined map-side;
-* events grouped by (key, event) and then by key;
-* storm types grouped by (key, type) and then by key.
-
-A key holding a large share of the rows spreads over many tasks in the
-(key, event) and (key, type) shuffles and is pre-aggregated map-side in the
-key shuffles.
+"First" means the smallest ``row_seq`` (file order). Every source row gives one
+entry with its key's numbers, and one for each text that it carries: utility name,
+ownership, event and storm type. Entries are combined by key, kind and text,
+then by key. So one scan and two shuffles give all values, a key that
+holds a large share of the rows is spread by its texts, and no step sorts source rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions import clean_key, prefer_non_zero, strip, to_number
-from gridrisk.functions.numbers import money_sum
+from gridrisk.functions.numbers import dollars, money_sum
 from gridrisk.schemas import KEY, UNKNOWN
 
 ORDER = "row_seq"
@@ -31,143 +24,116 @@ METRIC_PAIRS = {
     "saifi_interruptions": ("ieee_saifi", "other_saifi"),
     "caidi_minutes": ("ieee_caidi", "other_caidi"),
 }
+MAXIMA = ("county_count", *METRIC_PAIRS)
 
 
 def _keyed(df: DataFrame, *cols) -> DataFrame:
     return df.select(clean_key("utility_number").alias("utility_number"), clean_key("state").alias("state"), *cols)
 
 
-def _present(c: str) -> F.Column:
+def _present(c: str) -> Column:
     # A stripped, non-empty text, else null.
     s = strip(c)
     return F.when(F.length(s) > 0, s)
 
 
-def _first_usable(c: str) -> F.Column:
-    usable = F.col(c).isNotNull() & (F.col(c) != "") & (F.col(c) != ".")
-    return F.coalesce(F.min_by(c, F.when(usable, F.col(ORDER))), F.max(F.when(F.col(c) == ".", F.lit("."))))
+def _measured() -> dict[str, Column]:
+    metrics = {m: prefer_non_zero(to_number(a), to_number(b)) for m, (a, b) in METRIC_PAIRS.items()}
+    return {"county_count": to_number("county_count"), **metrics}
 
 
-def first_non_empty(merged: DataFrame, columns: tuple[str, ...] = ("utility_name", "ownership")) -> DataFrame:
-    """Per clean key, the first value of each column that is not null, empty
-    or ``.``; else ``.`` if some row has it; else null. Values stay raw."""
-    return _keyed(merged, ORDER, *columns).groupBy(*KEY).agg(*[_first_usable(c).alias(c) for c in columns])
+def _floored(c: str) -> Column:
+    return F.greatest(F.coalesce(F.max(c), F.lit(0.0)), F.lit(0.0))
 
 
-def floored_max(merged: DataFrame) -> DataFrame:
-    """Per clean key, the greatest county count and greatest preferred metric
-    (IEEE unless missing or 0, then other, then 0), each floored at 0."""
-    rows = _keyed(
-        merged,
-        to_number("county_count").alias("county_count"),
-        *[prefer_non_zero(to_number(a), to_number(b)).alias(m) for m, (a, b) in METRIC_PAIRS.items()],
-    )
-    return rows.groupBy(*KEY).agg(
-        *[F.greatest(F.coalesce(F.max(c), F.lit(0.0)), F.lit(0.0)).alias(c) for c in ("county_count", *METRIC_PAIRS)]
-    )
-
+def _entries() -> dict[str, Column]:
+    """What one source row tells, by kind."""
 
-def entity_values(merged: DataFrame) -> DataFrame:
-    """:func:`first_non_empty` and :func:`floored_max` in one grouped pass."""
-    rows = _keyed(
-        merged,
-        ORDER,
-        "utility_name",
-        "ownership",
-        to_number("county_count").alias("county_count"),
-        *[prefer_non_zero(to_number(a), to_number(b)).alias(m) for m, (a, b) in METRIC_PAIRS.items()],
-    )
-    return rows.groupBy(*KEY).agg(
-        _first_usable("utility_name").alias("utility_name"),
-        _first_usable("ownership").alias("ownership"),
-        *[F.greatest(F.coalesce(F.max(c), F.lit(0.0)), F.lit(0.0)).alias(c) for c in ("county_count", *METRIC_PAIRS)],
-    )
-
-
-def first_event_rows(merged: DataFrame) -> DataFrame:
-    """One row per (clean key, stripped non-empty event id): its row count and
-    the damage amounts of its first row (unparseable amounts count 0)."""
-    rows = _keyed(
-        merged,
-        _present("event_id").alias("event"),
-        ORDER,
-        F.coalesce(to_number("damage_property_usd"), F.lit(0.0)).alias("_property"),
-        F.coalesce(to_number("damage_crops_usd"), F.lit(0.0)).alias("_crops"),
-    ).where(F.col("event").isNotNull())
-    return rows.groupBy(*KEY, "event").agg(
-        F.count(F.lit(1)).alias("event_rows"),
-        F.min_by(F.struct("_property", "_crops"), ORDER).alias("_first"),
-    )
+    def entry(kind: str, text: Column, **numbers: Column) -> Column:
+        values = [numbers.get(c, F.lit(None)).cast("double").alias(c) for c in ("property", "crops", *MAXIMA)]
+        return F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("text"), *values)
 
+    damages = {c: F.coalesce(to_number(f"damage_{c}_usd"), F.lit(0.0)) for c in ("property", "crops")}
+    return {
+        "key": entry("key", F.lit(None), **_measured()),
+        "name": entry("name", F.col("utility_name")),
+        "ownership": entry("ownership", F.col("ownership")),
+        "event": entry("event", _present("event_id"), **damages),
+        "type": entry("type", _present("event_type")),
+    }
 
-def event_totals(merged: DataFrame) -> DataFrame:
-    """Per clean key with at least one event: distinct events and damage
-    totals counting each event once, by its first row."""
-    return first_event_rows(merged).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("storm_event_count"),
-        money_sum("_first._property").cast("double").alias("total_property_damage_usd"),
-        money_sum("_first._crops").cast("double").alias("total_crop_damage_usd"),
-    )
 
+def _results() -> dict[str, tuple[str, Column]]:
+    """For each result column, the kind of entry that it needs and how it is made from combined entries."""
 
-def mode_first_seen(merged: DataFrame) -> DataFrame:
-    """Per clean key with at least one type: the commonest stripped non-empty
-    event type over all rows, a tie going to the type seen first."""
-    per_type = (
-        _keyed(merged, _present("event_type").alias("event_type"), ORDER)
-        .where(F.col("event_type").isNotNull())
-        .groupBy(*KEY, "event_type")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ORDER).alias("_first"))
-    )
-    return per_type.groupBy(*KEY).agg(
-        F.min_by("event_type", F.struct((-F.col("_n")).alias("n"), F.col("_first").alias("f"))).alias(
-            "primary_storm_type"
-        )
-    )
+    def of(kind: str, value: Column | str) -> Column:
+        return F.when(F.col("kind") == kind, F.col(value) if isinstance(value, str) else value)
 
+    def first_usable(kind: str) -> Column:
+        text = F.col("text")
+        usable = F.when(~text.isin("", "."), F.col("first"))
+        return F.coalesce(F.min_by("text", of(kind, usable)), F.max(of(kind, F.when(text == ".", text))))
 
-def all_keys(merged: DataFrame) -> DataFrame:
-    """Every clean key of the table, once."""
-    return _keyed(merged).distinct()
+    commonest = F.struct((-F.col("n")).alias("n"), F.col("first").alias("first"))
+    return {
+        "utility_name": ("name", first_usable("name")),
+        "ownership": ("ownership", first_usable("ownership")),
+        **{c: ("key", _floored(c)) for c in MAXIMA},
+        "storm_event_count": ("event", F.count(of("event", "text"))),
+        "total_property_damage_usd": ("event", dollars(money_sum(of("event", "property")))),
+        "total_crop_damage_usd": ("event", dollars(money_sum(of("event", "crops")))),
+        "primary_storm_type": ("type", F.coalesce(F.min_by("text", of("type", commonest)), F.lit(UNKNOWN))),
+    }
 
 
-def _with_keys(keys: DataFrame, part: DataFrame, defaults: dict) -> DataFrame:
-    from gridrisk.operators.joins import join_on_key
+def summarize(merged: DataFrame, *columns: str) -> DataFrame:
+    """The asked result columns for every clean key of the table.
 
-    out = join_on_key(keys, part)
-    return out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+    ``utility_name`` and ``ownership`` are the first raw values that are not
+    null, empty or ``.``; else ``.`` if some row has it; else null. Event counts and
+    damages count each stripped non-empty event id once, by its first row;
+    ``primary_storm_type`` is the commonest type, a tie going to the one seen first,
+    or ``Unknown``. Maxima are those of :func:`floored_max`.
+    """
+    results = _results()
+    kinds = {"key", *(results[c][0] for c in columns)}
+    entries = F.array(*[entry for kind, entry in _entries().items() if kind in kinds])
+    told = _keyed(merged, ORDER, entries.alias("entries")).select(*KEY, ORDER, F.inline("entries"))
+    combined = (
+        told.where((F.col("kind") == "key") | F.col("text").isNotNull())
+        .groupBy(*KEY, "kind", "text")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(ORDER).alias("first"),
+            *[F.min_by(c, ORDER).alias(c) for c in ("property", "crops")],
+            *[F.max(c).alias(c) for c in MAXIMA],
+        )
+    )
+    return combined.groupBy(*KEY).agg(*[results[c][1].alias(c) for c in columns])
 
 
-def distinct_events(merged: DataFrame) -> DataFrame:
-    """Exact distinct stripped non-empty event ids per clean key; every key
-    appears, with 0 when it has none."""
-    counts = first_event_rows(merged).groupBy(*KEY).agg(F.count(F.lit(1)).alias("storm_event_count"))
-    return _with_keys(all_keys(merged), counts, {"storm_event_count": 0}).select(*KEY, "storm_event_count")
+def first_non_empty(merged: DataFrame) -> DataFrame:
+    """Per clean key, the first usable utility name and ownership (see :func:`summarize`)."""
+    return summarize(merged, "utility_name", "ownership")
 
 
-def distinct_events_approx(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct events per clean key from one HyperLogLog++ sketch per
-    key, merged map-side: a single shuffle of sketches, not of event ids."""
-    event = _present("event_id")
-    return _keyed(merged, event.alias("event")).groupBy(*KEY).agg(
-        F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
-    )
+def floored_max(merged: DataFrame) -> DataFrame:
+    """Per clean key, the greatest county count and greatest preferred metric
+    (IEEE unless missing or 0, then other, then 0), each floored at 0."""
+    rows = _keyed(merged, *[value.alias(c) for c, value in _measured().items()])
+    return rows.groupBy(*KEY).agg(*[_floored(c).alias(c) for c in MAXIMA])
 
 
 def sum_first_per_event(merged: DataFrame) -> DataFrame:
     """Damage totals per clean key, each event counted once by its first row;
-    every key appears, with 0 and 0 when it has no event."""
-    totals = event_totals(merged).drop("storm_event_count")
-    return _with_keys(
-        all_keys(merged), totals, {"total_property_damage_usd": 0.0, "total_crop_damage_usd": 0.0}
-    ).select(*KEY, "total_property_damage_usd", "total_crop_damage_usd")
+    0 and 0 for a key without events."""
+    return summarize(merged, "total_property_damage_usd", "total_crop_damage_usd")
 
 
-def mode_first_seen_all(merged: DataFrame) -> DataFrame:
-    """:func:`mode_first_seen` for every key, ``Unknown`` when it has no type."""
-    return _with_keys(all_keys(merged), mode_first_seen(merged), {"primary_storm_type": UNKNOWN}).select(
-        *KEY, "primary_storm_type"
-    )
+def mode_first_seen(merged: DataFrame) -> DataFrame:
+    """Per clean key, the commonest stripped non-empty event type over all rows,
+    a tie going to the type seen first; ``Unknown`` when there is none."""
+    return summarize(merged, "primary_storm_type")
 
 
 def event_repeat_audit(merged: DataFrame) -> DataFrame:
@@ -187,21 +153,28 @@ def event_repeat_audit(merged: DataFrame) -> DataFrame:
     )
 
 
+def distinct_events(merged: DataFrame) -> DataFrame:
+    """Exact distinct stripped non-empty event ids per clean key; every key
+    appears, with 0 when it has none."""
+    return event_repeat_audit(merged).select(*KEY, F.col("distinct_events").alias("storm_event_count"))
+
+
+def distinct_events_approx(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct events per clean key from one HyperLogLog++ sketch per
+    key, merged map-side: a single shuffle of sketches, not of event ids."""
+    event = _present("event_id")
+    return _keyed(merged, event.alias("event")).groupBy(*KEY).agg(
+        F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
+    )
+
+
 def collapse(merged: DataFrame) -> DataFrame:
     """One unlabelled training row per clean key of the pre-joined table.
 
     ``population_served`` is 0 (the table carries no customer count) and
     ownership may stay null.
     """
-    entity = entity_values(merged)
-    events = event_totals(merged)
-    types = mode_first_seen(merged)
-    out = _with_keys(
-        _with_keys(entity, events, {"storm_event_count": 0, "total_property_damage_usd": 0.0, "total_crop_damage_usd": 0.0}),
-        types,
-        {"primary_storm_type": UNKNOWN},
-    )
-    return out.select(
+    return summarize(merged, *_results()).select(
         "utility_number",
         "utility_name",
         "state",

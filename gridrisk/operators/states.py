@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.operators.sizing import broadcast_if_small
-
 
 def add_state_code(df: DataFrame, lookup: DataFrame, source: str = "state", out: str = "state_code") -> DataFrame:
     """Add ``out``: the code whose ``state_name`` equals ``upper(source)``, untrimmed.
 
     ``lookup`` has one row per name (``state_name``, ``state_code``); unknown
-    or null names give null. The lookup is broadcast after a size check.
+    or null names give null. Spark broadcasts the lookup if its files are small.
     """
-    lk = broadcast_if_small(
-        lookup.select(F.col("state_name").alias("_lookup_name"), F.col("state_code").alias(out))
-    )
+    lk = lookup.select(F.col("state_name").alias("_lookup_name"), F.col("state_code").alias(out))
     return df.join(lk, F.upper(df[source]) == lk["_lookup_name"], "left").drop("_lookup_name")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.functions.numbers import money_sum
+from gridrisk.functions.numbers import dollars, money_sum, money_total
 from gridrisk.functions import parse_amount, state_code_from_map
 from gridrisk.operators.states import add_state_code
 from gridrisk.schemas import UNKNOWN
@@ -58,8 +58,8 @@ def storm_rollup(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
     return per_type.groupBy("state").agg(
         F.sum("_ids").alias("storm_event_count"),
         F.coalesce(_smallest_mode("event_type", "_rows"), F.lit(UNKNOWN)).alias("primary_storm_type"),
-        F.sum("_property").cast("double").alias("total_property_damage_usd"),
-        F.sum("_crops").cast("double").alias("total_crop_damage_usd"),
+        dollars(money_total("_property")).alias("total_property_damage_usd"),
+        dollars(money_total("_crops")).alias("total_crop_damage_usd"),
     )
 
 
@@ -93,9 +93,10 @@ def storm_state_rejects(storms: DataFrame, lookup: DataFrame) -> DataFrame:
     coded = add_state_code(storms.select("state", "damage_property"), lookup, "state", "_code")
     return (
         coded.where(F.col("_code").isNull())
+        .select("state", parse_amount("damage_property").alias("_property"))
         .groupBy("state")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            money_sum(parse_amount("damage_property")).cast("double").alias("property_damage_usd"),
+            dollars(money_sum("_property")).alias("property_damage_usd"),
         )
     )

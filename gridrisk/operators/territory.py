@@ -52,8 +52,3 @@ def county_profile(territory: DataFrame) -> DataFrame:
             F.array_join(expanded, "; ").alias("counties_served"),
         )
     )
-
-
-def counties_served(territory: DataFrame) -> DataFrame:
-    """The sorted county list per clean key (see :func:`county_profile`)."""
-    return county_profile(territory).select("utility_number", "state", "counties_served")

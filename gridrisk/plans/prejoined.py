@@ -63,11 +63,6 @@ def read_prejoined_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def collapse_prejoined_rows(merged: DataFrame) -> DataFrame:
-    """The labelled, sorted training rows of a pre-joined table."""
-    return sort_entities(risk_label(ops.collapse(merged))).select(*TRAINING_COLUMNS)
-
-
 def write_collapsed(df: DataFrame, path: str) -> dict:
     """Write the sorted table as a headed CSV folder and report rows per label."""
     csv_sink(df, path)
@@ -85,16 +80,23 @@ def _merged(spark, data_dir):
 # ---------------------------------------------------------------- queries
 
 
-def collapse_prejoined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse, label, sort and write the pre-joined table; return the written rows in order.
+def labelled(merged: DataFrame) -> DataFrame:
+    """The collapsed rows with their labels.
 
-    The collapsed rows are written to the shared folder before labelling,
-    so the cutoffs do not repeat the three aggregation branches.
+    They are written to the shared folder first, so the cutoffs don't repeat the collapse.
     """
-    rows = materialize(ops.collapse(_merged(spark, data_dir)), "collapsed_rows")
-    path = run_folder(spark, "collapse_prejoined")
-    write_collapsed(sort_entities(risk_label(rows)).select(*TRAINING_COLUMNS), path)
-    return sort_entities(read_back(spark, path, TRAINING_SCHEMA))
+    return risk_label(materialize(ops.collapse(merged), "collapsed_rows"))
+
+
+def collapse_to_csv(merged: DataFrame, path: str) -> DataFrame:
+    """Collapse, label and sort a pre-joined table, write it to ``path`` and return the written rows in order."""
+    write_collapsed(sort_entities(labelled(merged)).select(*TRAINING_COLUMNS), path)
+    return sort_entities(read_back(merged.sparkSession, path, TRAINING_SCHEMA))
+
+
+def collapse_prejoined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse, label, sort and write the pre-joined table; return the written rows in order."""
+    return collapse_to_csv(_merged(spark, data_dir), run_folder(spark, "collapse_prejoined"))
 
 
 def first_non_empty_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def distinct_events_approx_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def mode_first_seen_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commonest storm type per clean key, ties to the first seen."""
-    return ops.mode_first_seen_all(_merged(spark, data_dir))
+    return ops.mode_first_seen(_merged(spark, data_dir))
 
 
 def event_repeat_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +144,12 @@ def prefer_non_zero_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the collapsed rows against cutoffs over those rows."""
-    return risk_label(ops.collapse(_merged(spark, data_dir))).select("utility_number", "state", TARGET)
+    return labelled(_merged(spark, data_dir)).select("utility_number", "state", TARGET)
 
 
 def sort_entities_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collapsed, labelled rows in sorted order, numbered from 1."""
-    rows = risk_label(ops.collapse(_merged(spark, data_dir))).select("utility_number", "utility_name", "state", TARGET)
+    rows = labelled(_merged(spark, data_dir)).select("utility_number", "utility_name", "state", TARGET)
     order = [F.asc_nulls_last(c) for c in ("state", "utility_name", "utility_number")]
     return number_rows(rows, order).select("position", "utility_number", "utility_name", "state", TARGET)
 

@@ -20,7 +20,7 @@ from gridrisk.functions import (
     state_code_or_original,
     to_number,
 )
-from gridrisk.functions.numbers import money_sum
+from gridrisk.functions.numbers import dollars, money_sum, money_total
 from gridrisk.operators.joins import join_entity, join_on_key, join_state
 from gridrisk.operators.labels import (
     class_distribution,
@@ -343,8 +343,8 @@ def storm_type_profile(storms: DataFrame, codes: DataFrame) -> DataFrame:
         F.sum("_n").alias("storm_rows"),
         F.coalesce(F.sum(F.when(F.col("event_id").isNotNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("id_rows"),
         F.count("event_id").alias("distinct_ids"),
-        F.sum("_p").cast("double").alias("property_damage_usd"),
-        F.sum("_c").cast("double").alias("crop_damage_usd"),
+        dollars(money_total("_p")).alias("property_damage_usd"),
+        dollars(money_total("_c")).alias("crop_damage_usd"),
     )
 
 

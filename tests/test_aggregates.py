@@ -95,7 +95,7 @@ def test_first_row_per_event(spark):
 
 def test_mode_first_seen(spark):
     m = merged_rows(spark, [{"event_type": t} for t in ("Wind", "Hail", " Hail", "Wind ", None, "")])
-    assert pj.mode_first_seen_all(m).first()["primary_storm_type"] == "Wind"
+    assert pj.mode_first_seen(m).first()["primary_storm_type"] == "Wind"
 
 
 def test_cutoffs_and_labels(spark):
