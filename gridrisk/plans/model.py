@@ -241,3 +241,24 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = stored_model(spark, data_dir)
     rejects = f"{run_folder(spark, 'batch_scoring')}/rejects"
     return score_requests(model, read_table(spark, data_dir, "score_requests"), rejects)
+
+
+def daily_scores(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Per day of arrival: accepted and rejected requests, and the share of the accepted ones predicted high risk.
+
+    Every delivery counts, repeated ones too. The share is null on a day without accepted requests.
+    """
+    coerced = coerce_requests(requests, keep=("request_id", "received_at"))
+    day = F.to_date("received_at").alias("arrival_day")
+    good = predict(model, accepted(coerced)).select(day, F.lit(1).alias("good"), "prediction")
+    bad = rejected(coerced).select(day, F.lit(0).alias("good"), F.lit(0).alias("prediction"))
+    counts = good.union(bad).groupBy("arrival_day").agg(
+        F.sum("good").alias("accepted"), F.sum(1 - F.col("good")).alias("rejected"), F.sum("prediction").alias("high")
+    )
+    share = F.try_divide(F.col("high").cast("double"), F.col("accepted").cast("double"))
+    return counts.select("arrival_day", "accepted", "rejected", share.alias("high_risk_share"))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected requests per day, with the stored model's share of high risk."""
+    return daily_scores(stored_model(spark, data_dir), read_table(spark, data_dir, "score_requests"))

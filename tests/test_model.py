@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators import features as feat
 from gridrisk.operators.model import binary_metrics, fit_model, load_model, predict, save_model, score
 from gridrisk.operators.training_source import category_domains, feature_contract, normalize_table
+from gridrisk.plans import model as plans
 from gridrisk.schemas import NUMERIC_FEATURES
 from gridrisk.sources.tables import read_table
 from tests.conftest import data_dir
@@ -150,3 +151,12 @@ def test_forest_store_and_score(spark, training, tmp_path):
     c = predict(fit_model(training), training).select("probability").collect()
     assert [r[0] for r in c] == [r[1] for r in a]
     assert set(NUMERIC_FEATURES) <= set(training.columns)
+
+
+def test_daily_scores_add_up_to_batch_scoring(spark, small_dir):
+    days = plans.score_drift(spark, small_dir).collect()
+    scored = [r.prediction for r in plans.batch_scoring(spark, small_dir).select("prediction").collect()]
+    assert len({r.arrival_day for r in days}) == len(days)
+    assert sum(r.accepted for r in days) == len(scored)
+    assert sum(r.rejected for r in days) == plans.request_rejects(spark, small_dir).count()
+    assert round(sum(r.accepted * (r.high_risk_share or 0) for r in days)) == sum(scored)
