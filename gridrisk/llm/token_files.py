@@ -16,9 +16,9 @@ range can be read without what stands before it.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -86,13 +86,20 @@ _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = dict(zip(sorted(set(range(256)) - _PRINTED), range(256, 512))) | {b: b for b in _PRINTED}
 
 
+#: Printable characters up to U+00FF: composed already, with one lower-case form each.
+PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u00ff]+").fullmatch
+_LETTERS, _DIGITS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+#: Parts a plain word of small letters where the tokenizer does.
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+").findall
+
+
 class WordIds(dict):
     """Ids of words as little-endian unsigned 32-bit integers, encoded with a ``tokenizers`` file when first asked for.
 
     For byte-level tokenizers that normalize (NFC) and lower their text, drop
-    white space and part letters from punctuation: the ids of a text are those of its
-    words in turn, capitals and a full stop at the end don't change how a word is
-    encoded, and a word of small letters goes to the vocabulary's merges as it is.
+    white space and part letters, digits and punctuation: the ids of a text are those of its
+    words in turn, and the ids of a word those of its pieces. A plain word is cut
+    here and its pieces go to the vocabulary's merges as they are; any other goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -103,14 +110,13 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if len(stem) < len(word) and "a" <= stem[-1:].lower() <= "z":
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word != word.lower():
-            ids = self[word.lower()]
-        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
-            letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
-            ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        if PLAIN(word):
+            pieces = PIECES(word.lower())
+            if pieces[0] == word:
+                letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
+                ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+            else:
+                ids = b"".join([self[piece] for piece in pieces])
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= CACHED_WORDS:
