@@ -109,12 +109,16 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.merge = self.tokenizer.model.tokenize
 
+    def merged(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.merge(letters)]).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        if PLAIN(word):
+        if word.isascii() and word.isalpha() and word.islower():  # stands for its own bytes
+            ids = self.merged(word)
+        elif PLAIN(word):
             pieces = PIECES(word.lower())
             if pieces[0] == word:
-                letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
-                ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+                ids = self.merged(word.encode().decode("latin-1").translate(BYTE_CHARS))
             else:
                 ids = b"".join([self[piece] for piece in pieces])
         else:
@@ -195,10 +199,10 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    # One row per writing task: the running total over them is small.
+    # One row per writing task, however long the texts: small enough to broadcast, so the blocks stay where they are.
     parts = blocks.groupBy("part").agg(F.sum(F.element_at("ends", -1).cast("long")).alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
-    placed = blocks.join(before, "part").select(
+    placed = blocks.join(F.broadcast(before), "part").select(
         (F.col("base") + F.col("first")).alias("before"), "bits", "doc_ids", "ends", "packed"
     )
     return placed.mapInArrow(documents, "doc_id long, start long, ids binary")

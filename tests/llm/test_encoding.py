@@ -52,6 +52,16 @@ def test_token_file_equals_library(spark, tmp_path, small_dir):
         start += len(want)
 
 
+def test_words_equal_library():
+    rng = np.random.default_rng(5)
+    signs = [chr(c) for c in range(32, 256)] + list("aeestdmlrvE''''.,ſİΣς")
+    ids = token_files.WordIds(WORDS)
+    for _ in range(20_000):
+        text = "".join(rng.choice(signs, rng.integers(1, 9)))  # made up for the test
+        want = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.of_text(text), "<u4").tolist() == want, text
+
+
 def test_token_digests(spark, small_dir):
     got = token_files.token_digests(spark, small_dir).orderBy("doc_id").collect()
     assert len(got) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
