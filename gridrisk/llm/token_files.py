@@ -130,7 +130,10 @@ class WordIds(dict):
 
     def of_text(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        text = text or ""
+        # Python also parts words at four separators that the tokenizer takes for signs.
+        words = text.split(" ") if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 _encoders: dict[str, WordIds] = {}  # a worker's own, kept between its tasks
@@ -177,7 +180,7 @@ def write_token_file(
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
