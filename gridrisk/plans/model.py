@@ -32,8 +32,9 @@ from gridrisk.operators.model import (
 )
 from gridrisk.operators.requests import accepted, coerce_requests, rejected
 from gridrisk.operators.training_source import category_domains, feature_contract, normalize_table
+from gridrisk.plans.training import training_table
 from gridrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
-from gridrisk.session import run_folder, shared_dir
+from gridrisk.session import materialize, run_folder, shared_dir
 from gridrisk.sources.csv import csv_sink
 from gridrisk.sources.tables import read_table
 
@@ -65,14 +66,19 @@ def train_and_record(spark: SparkSession, source: DataFrame, home: str) -> dict:
     feature_contract(normalized)
     split = feat.stratified_split(normalized).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = split.where(F.col("part") == "train").drop("part")
-        test = split.where(F.col("part") == "test").drop("part")
-        model = fit_model(train)
-        m = binary_metrics(predict(model, test)).first().asDict()
-        sizes = split.groupBy("part").count().collect()
+        return fit_and_record(split, home)
     finally:
         split.unpersist()
-    n = {r["part"]: r["count"] for r in sizes}
+
+
+def fit_and_record(split: DataFrame, home: str) -> dict:
+    """Fit on the rows whose ``part`` is 'train', evaluate on the others, store model and run under ``home``."""
+    spark = split.sparkSession
+    train = split.where(F.col("part") == "train").drop("part")
+    test = split.where(F.col("part") == "test").drop("part")
+    model = fit_model(train)
+    m = binary_metrics(predict(model, test)).first().asDict()
+    n = {r["part"]: r["count"] for r in split.groupBy("part").count().collect()}
     save_model(model, f"{home}/model")
     run = record_run(spark, m, f"{home}/runs", f"{home}/latest_metrics", model, f"{home}/run_models")
     result = {"n_train": n.get("train", 0), "n_test": n.get("test", 0), **m, "run_id": run["run_id"]}
@@ -104,6 +110,30 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_model(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Build the training table from current sources, train on it, and score every row with the stored model.
+
+    Outputs go under ``home`` (by default a new folder): ``training_table`` and what
+    :func:`train_and_record` writes. One row per training row; ``in_test`` marks those the model was evaluated on.
+    """
+    home = home or run_folder(spark, "refresh_model")
+    table = training_table(spark, data_dir, f"{home}/training_table")
+    # Normalizing may rewrite states, so the table's own are carried along.
+    normalized = normalize_table(table.withColumn("table_state", F.col("state")))
+    csv_sink(normalized.drop("table_state"), f"{home}/snapshot")
+    split = materialize(feat.stratified_split(normalized), "split")
+    fit_and_record(split, home)
+    return score(load_model(f"{home}/model"), split).select(
+        "utility_number",
+        F.col("table_state").alias("state"),
+        TARGET,
+        (F.col("part") == "test").alias("in_test"),
+        "prediction",
+        "label",
+        "confidence",
+    )
+
+
 def run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job twice and return the run history it appended."""
     home = run_folder(spark, "run_record")
@@ -232,6 +262,7 @@ def score_requests(model: PipelineModel, requests: DataFrame, rejects_path: str
     """Score raw requests with ``model``; rejected rows go to ``rejects_path``."""
     coerced = coerce_requests(requests, keep=("request_id", "received_at"))
     if rejects_path is not None:
+        coerced = materialize(coerced, "parsed_requests")  # read for both outputs, parsed once
         rejected(coerced).write.mode("overwrite").parquet(rejects_path)
     return score(model, accepted(coerced)).select("request_id", "prediction", "label", "confidence")
 

@@ -44,23 +44,14 @@ MERGED_SOURCE_COLUMNS = {
 }
 
 
-def read_prejoined_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a pre-joined CSV by header name, only the columns the collapse needs.
+def read_prejoined_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read pre-joined CSV files by header name, only the columns the collapse needs.
 
-    ``row_seq`` is the file order: (file, split start, position in split). The
-    file holds no quoted newlines, so it is read without ``multiLine`` and
-    splits across many tasks.
+    ``row_seq`` orders the rows by file name, then line. Values may hold line
+    breaks, which makes each file one task: turn ``multi_line`` off for large files
+    known to hold none, and they are read in many.
     """
-    raw = csv_scan(spark, path, multi_line=False)
-    absent = [c for c in MERGED_SOURCE_COLUMNS if c not in raw.columns]
-    if absent:
-        raise ValueError(f"columns not in the file: {', '.join(absent)}")
-    return raw.select(
-        F.struct(
-            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        ).alias("row_seq"),
-        *[F.col(f"`{src}`").alias(dst) for src, dst in MERGED_SOURCE_COLUMNS.items()],
-    )
+    return csv_scan(spark, path, MERGED_SOURCE_COLUMNS, multi_line, line_order="row_seq")
 
 
 def write_collapsed(df: DataFrame, path: str) -> dict:
@@ -99,6 +90,11 @@ def collapse_prejoined(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_to_csv(_merged(spark, data_dir), run_folder(spark, "collapse_prejoined"))
 
 
+def prejoined_from_csv(spark: SparkSession, source: str, path: str, multi_line: bool = True) -> DataFrame:
+    """:func:`collapse_to_csv` for the pre-joined CSV file or folder ``source``."""
+    return collapse_to_csv(read_prejoined_csv(spark, source, multi_line), path)
+
+
 def first_non_empty_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """First usable utility name and ownership per clean key."""
     return ops.first_non_empty(_merged(spark, data_dir))

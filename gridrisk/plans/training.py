@@ -41,8 +41,9 @@ from gridrisk.operators.storms import coded_storms, mode_smallest, storm_rollup,
 from gridrisk.operators.territory import county_count, county_profile
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
 from gridrisk.session import materialize, run_folder
-from gridrisk.sources.csv import csv_sink, read_back
+from gridrisk.sources.csv import csv_scan, csv_sink, read_back
 from gridrisk.sources.tables import read_table
+from gridrisk.sources.workbook import ROSTER_COLUMNS, TERRITORY_COLUMNS, reliability_sheet, workbook_scan
 
 LOG = logging.getLogger(__name__)
 
@@ -52,6 +53,21 @@ TRAINING_SCHEMA = (
     "storm_event_count double, primary_storm_type string, total_property_damage_usd double, "
     "total_crop_damage_usd double, outage_risk int"
 )
+PROFILE_SCHEMA = (
+    "data_year string, utility_number string, utility_name string, state string, ownership string, "
+    "county_count bigint, counties_served string, saidi_minutes double, saifi_interruptions double, "
+    "caidi_minutes double, storm_event_count bigint, primary_storm_type string, "
+    "total_property_damage_usd double, total_crop_damage_usd double"
+)
+
+# Source header of each column the jobs read from a storm CSV file.
+STORM_COLUMNS = {
+    "EVENT_ID": "event_id",
+    "STATE": "state",
+    "EVENT_TYPE": "event_type",
+    "DAMAGE_PROPERTY": "damage_property",
+    "DAMAGE_CROPS": "damage_crops",
+}
 
 
 def _t(spark, data_dir, name):
@@ -148,43 +164,74 @@ def write_training_table(df: DataFrame, path: str) -> dict:
     return report
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the labelled training table, write it as CSV, report its label
-    counts, and return the written table.
+def store_training_table(unlabelled: DataFrame, path: str) -> DataFrame:
+    """Label the joined, filled rows, write them to ``path`` and return the written table.
 
-    The joined, filled rows are written to the shared folder first, so
-    the cutoffs and the labelled output read them instead of repeating the
-    joins, and a lost executor does not send the job back to the sources.
+    The rows are written to the shared folder first, so the cutoffs and the
+    labelled output read them instead of repeating the joins, and a lost
+    executor does not send the job back to the sources.
     """
-    path = run_folder(spark, "training_table")
-    write_training_table(labelled_rows(spark, data_dir), path)
-    return read_back(spark, path, TRAINING_SCHEMA)
+    write_training_table(labelled(unlabelled), path)
+    return read_back(unlabelled.sparkSession, path, TRAINING_SCHEMA)
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled(unlabelled: DataFrame) -> DataFrame:
     """The labelled training rows, with the joined, filled rows written to the
     shared folder first so the cutoffs and the labels read them once each."""
-    rows = materialize(unlabelled_rows(*_sources(spark, data_dir)), "training_rows")
-    return risk_label(rows).select(*TRAINING_COLUMNS)
+    return risk_label(materialize(unlabelled, "training_rows")).select(*TRAINING_COLUMNS)
 
 
-def wide_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the wide utility profile, write it as CSV, report its row count,
-    and return the written table."""
-    roster, territory, cells, storms, _ = _sources(spark, data_dir)
-    path = run_folder(spark, "wide_profile")
-    csv_sink(build_wide_profile(roster, territory, cells, storms), path)
-    schema = (
-        "data_year string, utility_number string, utility_name string, state string, ownership string, "
-        "county_count bigint, counties_served string, saidi_minutes double, saifi_interruptions double, "
-        "caidi_minutes double, storm_event_count bigint, primary_storm_type string, "
-        "total_property_damage_usd double, total_crop_damage_usd double"
-    )
-    out = read_back(spark, path, schema)
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training rows of the tables in ``data_dir``."""
+    return labelled(unlabelled_rows(*_sources(spark, data_dir)))
+
+
+def training_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the labelled training table, write it as CSV to ``path`` (by default a
+    new folder), report its label counts, and return the written table."""
+    return store_training_table(unlabelled_rows(*_sources(spark, data_dir)), path or run_folder(spark, "training_table"))
+
+
+def store_wide_profile(profile: DataFrame, path: str) -> DataFrame:
+    """Write a wide profile as CSV, report its row count and return the written table."""
+    csv_sink(profile, path)
+    out = read_back(profile.sparkSession, path, PROFILE_SCHEMA)
     LOG.info("wide profile: %d rows at %s", out.count(), path)
     return out
 
 
+def wide_profile(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the wide utility profile, write it as CSV to ``path`` (by default a
+    new folder), report its row count, and return the written table."""
+    roster, territory, cells, storms, _ = _sources(spark, data_dir)
+    return store_wide_profile(build_wide_profile(roster, territory, cells, storms), path or run_folder(spark, "wide_profile"))
+
+
+def training_from_files(
+    spark: SparkSession,
+    roster_books: str,
+    territory_books: str,
+    reliability_books: str,
+    storm_csv: str,
+    codes: DataFrame,
+    table_path: str,
+    profile_path: str,
+) -> DataFrame:
+    """Build the training table and the wide profile from raw workbooks and storm CSV files.
+
+    Each source is a file or a folder of files. A missing source, sheet or
+    named column is an error. The files are decoded once: both tables read the rows from the
+    shared folder. Writes both as CSV to the given paths, replacing what
+    is there, and returns the written training table.
+    """
+    roster = materialize(workbook_scan(spark, roster_books, "States", 1, ROSTER_COLUMNS), "roster")
+    territory = materialize(workbook_scan(spark, territory_books, "Counties_States", 0, TERRITORY_COLUMNS), "territory")
+    cells = materialize(reliability_sheet(spark, reliability_books), "reliability")
+    storms = materialize(csv_scan(spark, storm_csv, STORM_COLUMNS), "storms")
+    store_wide_profile(build_wide_profile(roster, territory, cells, storms), profile_path)
+    return store_training_table(unlabelled_rows(roster, territory, cells, storms, codes), table_path)
+
+
 # ---------------------------------------------------------------- queries
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +29,7 @@ _WRITE_OPTIONS = {
 }
 
 
-def _read_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+def _read_text(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
     # Every column as text, bound by header name. multiLine keeps quoted
     # newlines inside one value but reads each file as one split, so turn it
     # off for large files known to hold no newlines.
@@ -45,14 +48,18 @@ def _read_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     )
 
 
-def _select_named(df: DataFrame, columns: dict[str, str] | list[str] | None) -> DataFrame:
-    if columns is None:
-        return df
-    mapping = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
-    absent = [c for c in mapping if c not in df.columns]
-    if absent:
-        raise ValueError(f"columns not in the file: {', '.join(absent)}")
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+def _files_by_header(spark: SparkSession, path: str, multi_line: bool) -> dict[tuple[str, ...], list[str]]:
+    # Files that share a header; reads the first line of each file. Files without any line are left out.
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPool(16) as pool:
+        headers = pool.map(lambda f: tuple(_read_text(spark, f, multi_line).columns), files)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        if header:
+            groups.setdefault(header, []).append(file)
+    if not groups:
+        raise ValueError(f"no headed files in {path}")
+    return groups
 
 
 def csv_scan(
@@ -61,19 +68,34 @@ def csv_scan(
     columns: dict[str, str] | list[str] | None = None,
     multi_line: bool = True,
     null_tokens: bool = True,
+    line_order: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV as text, whole or by named columns.
+    """Read a headed CSV file, or a folder of them, as text, whole or by named columns.
 
-    ``columns`` lists source names, or maps them to output names; naming a
-    column the file lacks is an error. Values keep their exact text,
+    ``columns`` lists source names, or maps them to output names. Each file's own
+    header says where they stand; naming a column that a file lacks is an error. Without
+    ``columns``, all files must have the same header. Values keep their exact text,
     surrounding spaces included, except that a whole value equal to a
     missing-value token (empty, ``NA``, ``nan``, ``NULL``, ...) becomes null
-    when ``null_tokens`` is on. ``.`` is not a token.
+    when ``null_tokens`` is on. ``.`` is not a token. ``line_order`` names an
+    extra first column that sorts the rows by file name, then line.
     """
-    df = _select_named(_read_text(spark, path, multi_line), columns)
-    if null_tokens:
-        df = df.select(*[null_missing_tokens(F.col(f"`{c}`")).alias(c) for c in df.columns])
-    return df
+    if columns is None:
+        reads = [_read_text(spark, path, multi_line)]
+        names = {c: c for c in reads[0].columns}
+    else:
+        names = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
+        groups = _files_by_header(spark, path, multi_line)
+        for header, files in groups.items():
+            if absent := [c for c in names if c not in header]:
+                raise ValueError(f"columns not in {files[0]}: {', '.join(absent)}")
+        reads = [_read_text(spark, files, multi_line) for files in groups.values()]
+    value = null_missing_tokens if null_tokens else lambda c: c
+    wanted = [value(F.col(f"`{source}`")).alias(name) for source, name in names.items()]
+    if line_order:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+        wanted.insert(0, place.alias(line_order))
+    return reduce(DataFrame.union, [read.select(*wanted) for read in reads])
 
 
 def csv_sink(df: DataFrame, path: str) -> str:

@@ -3,8 +3,7 @@
 Spark has no spreadsheet source, so workbooks are loaded with the
 ``binaryFile`` source and decoded on the executors: each task opens its
 workbooks with ``zipfile``, finds the named sheet, and streams its rows with
-an incremental XML parser, yielding Arrow-friendly batches. Only the header
-row reaches the driver, to name the columns.
+an incremental XML parser, yielding Arrow-friendly batches.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ import io
 import math
 import re
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -116,32 +116,53 @@ def sheet_rows(content: bytes, sheet: str):
             el.clear()
 
 
-def _decode(sheet: str):
+def named_rows(rows: Iterable[tuple[int, list]], header_row: int, headers: list[str]) -> Iterator[list]:
+    """The cells under ``headers`` of each row after the header row."""
+    places = None
+    for row_no, cells in rows:
+        if row_no == header_row:
+            names = [(name or "").strip() for name in cells]
+            absent = [name for name in headers if name not in names]
+            if absent:
+                raise ValueError(f"no column {', '.join(absent)}")
+            places = [names.index(name) for name in headers]
+        elif places is not None:
+            yield [cells[place] if place < len(cells) else None for place in places]
+    if places is None:
+        raise ValueError(f"no header row {header_row}")
+
+
+def _decoded(spark: SparkSession, paths: str | list[str], read: Callable, schema: str) -> DataFrame:
+    # The rows that read(path, content) finds in each workbook.
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    if not files.inputFiles():
+        raise ValueError(f"no workbooks in {paths}")
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def run(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = []
                 try:
-                    for row_no, cells in sheet_rows(bytes(content), sheet):
-                        rows.append((path, row_no, cells))
-                        if len(rows) >= _BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=["path", "row_no", "cells"])
-                            rows = []
+                    rows = iter(read(path, bytes(content)))
+                    while batch := list(islice(rows, _BATCH_ROWS)):
+                        yield pd.DataFrame(batch, columns=names, dtype=object)
                 except ValueError as error:
                     raise ValueError(f"{path}: {error}") from error
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "row_no", "cells"])
 
-    return run
+    return files.mapInPandas(run, schema)
 
 
 def sheet_cells(spark: SparkSession, paths: str | list[str], sheet: str) -> DataFrame:
     """Rows ``(path, row_no, cells)`` of the named sheet of every workbook.
 
-    ``row_no`` is the 0-based sheet row; only the named sheet is decoded.
+    ``row_no`` is the 0-based sheet row; only the named sheet is decoded. A
+    workbook without it is an error, and so is a folder without workbooks.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(_decode(sheet), CELLS_SCHEMA)
+
+    def read(path, content):
+        return ((path, row_no, cells) for row_no, cells in sheet_rows(content, sheet))
+
+    return _decoded(spark, paths, read, CELLS_SCHEMA)
 
 
 def workbook_scan(
@@ -157,21 +178,11 @@ def workbook_scan(
     value stays text, whole numbers without ``.0``, omitted cells null. Columns
     are found by each workbook's own header; one without them is an error.
     """
-    cells = sheet_cells(spark, paths, sheet)
-    # One row per workbook.
-    headers = cells.where(F.col("row_no") == header_row).select(
-        "path", F.transform("cells", lambda h: F.trim(F.coalesce(h, F.lit("")))).alias("names")
-    )
-    if headers.isEmpty():
-        raise ValueError(f"no header row {header_row} in sheet {sheet!r}")
-
-    def value(source: str) -> F.Column:
-        place = F.array_position("names", source)
-        absent = F.concat(F.col("path"), F.lit(f": no column {source!r} in sheet {sheet!r}"))
-        return F.when(place > 0, F.get("cells", place.cast("int") - 1)).otherwise(F.raise_error(absent))
-
-    rows = cells.where(F.col("row_no") > header_row).join(headers, "path", "left")
-    return rows.select(*[value(source).alias(name) for source, name in columns.items()])
+
+    def read(path, content):
+        return named_rows(sheet_rows(content, sheet), header_row, list(columns))
+
+    return _decoded(spark, paths, read, ", ".join(f"{name} string" for name in columns.values()))
 
 
 # Header texts of the roster and territory sheets and their column names.
