@@ -1,4 +1,4 @@
-"""Mix sources to target weights, in blocks of equal length dealt out by highest quotients."""
+"""Mix sources to target weights, in blocks dealt out by highest quotients: equal ones first, then smaller ones for the rest."""
 
 from __future__ import annotations
 
@@ -42,19 +42,31 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 
 def block_quotas(targets: DataFrame, shards: int = 1) -> DataFrame:
-    """Deal blocks of equal length to sources: ``number``, ``shard``, ``blocks``, and ``block_size`` in words.
+    """Deal blocks to sources: ``number``, ``shard``, ``blocks``, and ``block_size`` in words.
 
     Sainte-Laguë: the next block goes to the source with the highest quotient of
     its target and 1, 3, 5, ... Any stretch of this order is a fair mix, so equal
-    stretches make the shards.
+    stretches make the shards. Only blocks that fit into a target are dealt. What they leave of it
+    is dealt in the same way in blocks that are :data:`BLOCKS_PER_SOURCE` times smaller, and so on
+    until a block is a word or less, so that small sources meet their targets beside huge ones.
     """
-    targets = targets.withColumn("all_blocks", F.count("*").over(Window.partitionBy()) * BLOCKS_PER_SOURCE)
-    targets = targets.withColumn("block_size", F.col("total") / F.col("all_blocks")).where("target > 0")
-    claims = targets.withColumn("k", F.explode(F.sequence(F.lit(0), (F.col("target") / F.col("block_size")).cast("int") + 1)))
-    best = Window.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)), "number")
-    dealt = claims.withColumn("turn", F.row_number().over(best)).where(F.col("turn") <= F.col("all_blocks"))
-    shard = F.floor((F.col("turn") - 1) * shards / F.col("all_blocks")).cast("int")
-    return dealt.groupBy("number", shard.alias("shard"), "block_size").agg(F.count("*").alias("blocks"))
+    base = F.lit(BLOCKS_PER_SOURCE)
+    targets = targets.withColumn("all_blocks", F.count("*").over(Window.partitionBy()) * base).where("target > 0")
+    largest = F.col("total") / F.col("all_blocks")
+    last = F.greatest(F.ceil(F.log(largest) / F.log(base)), F.lit(0)).cast("int")
+    # Targets in blocks of the last level are whole numbers, and their digits are the blocks of each level.
+    sized = targets.withColumn("largest", largest).withColumn("last", last)
+    sized = sized.withColumn("parts", F.round(F.col("target") / F.col("largest") * F.pow(base, "last")).cast("long"))
+    levels = sized.withColumn("level", F.explode(F.sequence(F.lit(0), "last")))
+    levels = levels.withColumn("step", F.pow(base, F.col("last") - F.col("level")).cast("long"))
+    rest = F.when(F.col("level") == 0, F.col("parts")).otherwise(F.col("parts") % (F.col("step") * base))
+    levels = levels.withColumn("rest", rest).where("rest >= step")
+    claims = levels.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("rest div step - 1"))))
+    of_level = Window.partitionBy("level")
+    turn = F.row_number().over(of_level.orderBy(F.desc(F.col("rest") / (2 * F.col("k") + 1)), "number"))
+    shard = F.floor((turn - 1) * shards / F.count("*").over(of_level)).cast("int")
+    dealt = claims.select("number", shard.alias("shard"), (F.col("largest") / F.pow(base, "level")).alias("block_size"))
+    return dealt.groupBy("number", "shard", "block_size").agg(F.count("*").alias("blocks"))
 
 
 def mix(sized: DataFrame, row_id: str = "doc_id", seed: int = 17) -> DataFrame:
@@ -68,7 +80,7 @@ def mix(sized: DataFrame, row_id: str = "doc_id", seed: int = 17) -> DataFrame:
     """
     sized = sized.drop("source_size", "target", "repeats", "number")
     targets = source_targets(sized)
-    quotas = block_quotas(targets).groupBy("number").agg(F.sum(F.col("blocks") * F.col("block_size")).alias("words"))
+    quotas = block_quotas(targets).groupBy("number").agg(F.round(F.sum(F.col("blocks") * F.col("block_size"))).alias("words"))
     words = F.least(F.coalesce("words", F.lit(0.0)), (MOST_REPEATS * F.col("source_size")).cast("double"))
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     plan = targets.join(quotas, "number", "left").select(
