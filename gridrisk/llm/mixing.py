@@ -76,7 +76,7 @@ def mix(sized: DataFrame, row_id: str = "doc_id", seed: int = 17) -> DataFrame:
     The documents of a source lie in a seeded order; its blocks run along them and start
     again at the end, and a document is taken each time a block covers its middle. The few
     long documents are placed first, the longest that fit, so that short ones settle
-    the rest. Null sources count as one source; rows without words are never taken.
+    the rest; if these are too few, one more long document is taken where that comes nearer. Null sources count as one source; rows without words are never taken.
     """
     sized = sized.drop("source_size", "target", "repeats", "number")
     targets = source_targets(sized)
@@ -106,6 +106,20 @@ def mix(sized: DataFrame, row_id: str = "doc_id", seed: int = 17) -> DataFrame:
             ),
         ),
     )
+    # Where all short documents can't fill what is left, one more long one may come nearer. The smallest
+    # left out exceeds the room, so it takes the place of the short ones.
+    fitted, found = F.col("fitted"), F.col("found")
+    skipped = F.size("found") - F.array_position(F.reverse(fitted["taken"]), 0)
+    least = F.when(F.array_contains(fitted["taken"], 0), F.get(found, skipped.cast("int"))["size"])
+    short_words = F.get(found, F.lit(0))["row"]["source_size"] - F.aggregate(found, F.lit(0).cast("long"), lambda n, doc: n + doc["size"])
+    nearer = F.coalesce(least - fitted["left"] < fitted["left"] - short_words, F.lit(False))
+    chosen = chosen.withColumn("skipped", F.when(nearer, skipped)).select(
+        "number", "found",
+        F.struct(
+            F.when(nearer, fitted["left"] - least).otherwise(fitted["left"]).alias("left"),
+            F.transform(fitted["taken"], lambda taken, i: F.when(i.eqNullSafe(F.col("skipped")), 1).otherwise(taken)).alias("taken"),
+        ).alias("fitted"),
+    )
     long = chosen.select(F.inline(F.arrays_zip(F.col("found.row").alias("row"), F.col("fitted.taken").alias("taken"))))
     long = long.select("row.*", "taken")
     room = chosen.select("number", F.col("fitted.left").alias("room"))
