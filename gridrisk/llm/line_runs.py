@@ -1,11 +1,10 @@
-"""Delete line runs that an earlier document, or the same one, already has.
-
-Every line starts a suffix of its document's sequence of line ids. Prefix
-doubling ranks the suffixes by their first 1, 2, 4, ... lines: the rank for twice
-as many lines is made of two ranks. Equal ranks mean equal runs, and a run of any length
-is told by the ranks of two halves that overlap. So suffixes with one rank are an interval of
-the suffix array whose longest common prefix covers the run, and grouping finds
-these intervals without sorting all suffixes.
+"""Delete passages that an earlier document, or the same one, already has, wherever in a line they begin or end.
+
+A passage is repeated just if each window of :data:`MIN_WORDS` words in it is. Comparing
+the windows at all words would cost many times the text, so short segments tell first where to look:
+they begin or end at anchors, words chosen by their own hash. Equal windows have the
+same anchors, and one of the two segments at an anchor lies inside the window. Windows without an
+anchor have a segment of their own. Only windows around segments that occur twice are then compared.
 """
 
 from __future__ import annotations
@@ -14,98 +13,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.llm.quality import _let, words_of
+from gridrisk.session import materialize
 from gridrisk.sources.tables import read_table
 
 MIN_WORDS = 50
+ANCHORS = 16  # one word in so many is an anchor
+
+
+def segments(words: Column, min_words: int = MIN_WORDS) -> Column:
+    """Structs of ``key`` and ``start``: equal windows of ``min_words`` words hold an equal segment at the same place."""
+    length = min_words // 2 + 1
+    n = F.size(words)
+
+    def starts(anchors: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), anchors, F.array(n))
+        gaps = F.filter(F.transform(edges, lambda a, i: F.struct(a.alias("a"), F.get(edges, i + 1).alias("b"))), lambda g: g["b"] - g["a"] > min_words)
+        between = F.flatten(F.transform(gaps, lambda g: F.sequence(g["a"] + 1, g["b"] - min_words)))
+        every = F.concat(anchors, F.transform(anchors, lambda a: a - length + 1), between)
+        return F.array_distinct(F.filter(every, lambda s: (s >= 0) & (s + length <= n)))
 
+    is_anchor = lambda w, i: F.when(F.xxhash64(w).bitwiseAND(F.lit(ANCHORS - 1)) == 0, i)
+    anchors = F.array_compact(F.transform(words, is_anchor))
+    key = lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(length))).alias("key"), s.alias("start"))
+    return F.when(n >= min_words, F.transform(_let(anchors, starts), key))
 
-def run_windows(text: Column, min_words: int = MIN_WORDS) -> Column:
-    """The shortest runs with ``min_words`` words from each line on and up to each line: structs of ``rank``, ``start``, ``stop``.
 
-    ``start`` and ``stop`` count the lines that hold a word. Any longer run is
-    made of such runs, so a line lies in a repeated run just if it lies in a repeated one of these.
+def without(text: Column, starts: Column, min_words: int) -> Column:
+    """``text`` without the windows that begin at the words ``starts`` (sorted): a struct of ``text``, ``lines`` and ``words`` removed.
+
+    Lines of which no word is left go; lines that had none stay.
     """
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), lambda x: F.struct(F.xxhash64(x).alias("id"), F.size(words_of(x)).alias("words"))),
-        lambda x: x["words"] > 0,
-    )
-    steps = [1 << k for k in range(min_words.bit_length() - 1)]
-
-    def doubled(ids: Column) -> Column:
-        def longer(ranks: Column, step: Column) -> Column:
-            last = F.element_at(ranks, -1)
-            return F.array_append(ranks, F.transform(last, lambda x, i: F.xxhash64(x, F.get(last, i + step))))
-
-        return F.aggregate(F.array(*map(F.lit, steps)), F.array(ids), longer)
-
-    def length(words: Column) -> Column:
-        """How many of ``words`` add up to enough; null if all don't."""
-        enough = F.aggregate(
-            words,
-            F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")),
-            lambda so_far, n: F.when(so_far["words"] >= min_words, so_far).otherwise(
-                F.struct((so_far["words"] + n).alias("words"), (so_far["lines"] + 1).alias("lines"))
-            ),
-        )
-        return _let(enough, lambda e: F.when(e["words"] >= min_words, e["lines"]))
-
-    def windows(found: Column, ranks: Column) -> Column:
-        words = found["words"]
-
-        def run(start: Column, size: Column) -> Column:
-            level, span = F.lit(0), F.lit(1)
-            for k, step in enumerate(steps, 1):
-                level, span = F.when(size >= 2 * step, k).otherwise(level), F.when(size >= 2 * step, 2 * step).otherwise(span)
-            of_level = F.get(ranks, level)
-            rank = F.xxhash64(size, F.get(of_level, start), F.get(of_level, start + size - span))
-            return F.when(size.isNotNull(), F.struct(rank.alias("rank"), start.alias("start"), (start + size).alias("stop")))
-
-        def around(line: Column, i: Column) -> Column:
-            after = length(F.slice(words, i + 1, F.lit(min_words)))
-            first = F.greatest(i - min_words + 1, F.lit(0))
-            before = length(F.reverse(F.slice(words, first + 1, i - first + 1)))
-            both = F.array(_let(after, lambda n: run(i, n)), _let(before, lambda n: run(i - n + 1, n)))
-            return F.when(line["words"] >= min_words, F.array(run(i, F.lit(1)))).otherwise(both)
-
-        return F.array_distinct(F.array_compact(F.flatten(F.transform(found, around))))
-
-    return _let(lines, lambda found: _let(doubled(found["id"]), lambda ranks: windows(found, ranks)))
+    first = F.filter(starts, lambda s, i: F.coalesce(s > F.get(starts, i - 1) + min_words, F.lit(True)))
+    last = F.filter(starts, lambda s, i: F.coalesce(F.get(starts, i + 1) > s + min_words, F.lit(True)))
+    cuts = F.transform(first, lambda s, i: F.struct(s.alias("a"), (F.get(last, i) + min_words).alias("b")))
+    # Each word with the white space behind it.
+    pieces = F.regexp_extract_all(text, F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0))
+
+    def rest(pieces: Column, cuts: Column) -> Column:
+        part = lambda a, b: F.array_join(F.slice(pieces, a + 1, b - a), "")
+        cut = lambda c: F.regexp_replace(part(c["a"], c["b"]), "[^ \\t-\\r]+[ \\t\\x0B-\\r]*", "")
+        kept = F.transform(cuts, lambda c, i: F.concat(part(F.coalesce(F.get(cuts, i - 1)["b"], F.lit(0)), c["a"]), cut(c)))
+        end = F.element_at(cuts, -1)["b"]
+        return F.concat(F.regexp_extract(text, "^[ \\t-\\r]*", 0), F.array_join(kept, ""), part(end, F.size(pieces)))
+
+    def lines(old: Column, new: Column, cuts: Column) -> Column:
+        blank = lambda x: ~x.rlike("[^ \\t-\\r]")
+        left = F.filter(new, lambda x, i: ~blank(x) | blank(F.get(old, i)))
+        words = F.aggregate(cuts, F.lit(0), lambda total, c: total + c["b"] - c["a"])
+        return _let(left, lambda x: F.struct(F.array_join(x, "\n").alias("text"), (F.size(old) - F.greatest(F.size(x), F.lit(1))).alias("lines"), words.alias("words")))
+
+    split = lambda x: F.split(x, "\n")
+    return _let(cuts, lambda c: _let(split(text), lambda old: _let(split(_let(pieces, lambda p: rest(p, c))), lambda new: lines(old, new, c))))
 
 
 def drop_repeated_runs(
     docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Every document without the lines that belong to a run of ``min_words`` words or more seen earlier.
+    """Every document without the words that belong to a run of ``min_words`` words or more seen earlier.
 
-    Earlier means in a document with a smaller id, or farther up in the same one. Runs
-    are whole lines; lines without words don't count and stay. Adds ``removed_lines``. A null
-    text stays null, and a text of which nothing is left becomes what its blank lines are. Equal rows
-    with equal ids are one document, so neither loses lines to the other. Other columns are kept as they are.
+    Earlier means in a document with a smaller id, or farther up in the same one. Runs may
+    begin and end inside lines, and white space doesn't tell them apart. Adds ``removed_words`` and
+    ``removed_lines``, by how many lines the text is shorter: those that lost all their words go, and
+    lines without words stay. A text of which nothing is left is one empty line. A null text stays null. Equal rows
+    with equal ids are one document, so neither loses words to the other. Other columns are kept as they are.
     """
-    docs = docs.drop("removed_lines", "row_key", "gone").withColumn("row_key", F.xxhash64(id_column, text_column))
-    runs = docs.select("row_key", id_column, F.explode(run_windows(F.col(text_column), min_words)).alias("run"))
-    # A decimal, so that ids of any size and lines make one number to compare.
-    place = F.coalesce(id_column, F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("run.start")
-    runs = runs.select("row_key", "run.*", place.cast("decimal(32,0)").alias("place"))
+    docs = docs.drop("removed_lines", "removed_words", "row_key", "gone").withColumn("row_key", F.xxhash64(id_column, text_column))
+    texts = docs.select("row_key", F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = texts.select("row_key", F.explode(_let(words_of(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
+    found = materialize(found.select("row_key", "segment.*"), "segments")
+    spot = F.xxhash64("row_key", "start")
+    twice = found.groupBy("key").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("key")
+    places = found.join(twice, "key", "left_semi").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+
+    def windows(words: Column) -> Column:
+        around = lambda s: F.sequence(F.greatest(s - (min_words - min_words // 2 - 1), F.lit(0)), s)
+        starts = F.array_distinct(F.flatten(F.transform("starts", around)))
+        fitting = F.filter(starts, lambda s: s + min_words <= F.size(words))
+        return F.transform(fitting, lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(min_words))).alias("rank"), s.alias("start")))
+
+    runs = texts.join(places, "row_key").select("row_key", "id", F.explode(_let(words_of(F.col("text")), windows)).alias("run"))
+    # A decimal, so that ids of any size and words make one number to compare.
+    place = F.coalesce("id", F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("run.start")
+    runs = materialize(runs.select("row_key", "run.*", place.cast("decimal(32,0)").alias("place")), "windows")
     first = runs.groupBy("rank").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     later = runs.join(first.select("rank", "first"), "rank").where("place > first")
-    gone = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
-
-    def rest(lines: Column, gone: Column) -> Column:
-        wordy = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike("[^ \\t-\\r]"), i)), lambda i: i.isNotNull())
-        covered = F.flatten(F.transform(gone, lambda run: F.sequence(run["start"], run["stop"] - 1)))
-        taken = _let(wordy, lambda at: F.transform(F.array_distinct(covered), lambda k: F.get(at, k)))
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), taken)
-        return F.struct(
-            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
-            (F.size(lines) - F.size(kept)).alias("removed"),
-        )
+    gone = later.groupBy("row_key").agg(F.sort_array(F.collect_set("start")).alias("gone"))
 
     text = F.col(text_column)
-    left = F.when(F.col("gone").isNotNull(), _let(F.split(text, "\n"), lambda lines: rest(lines, F.col("gone"))))
+    left = F.when(F.col("gone").isNotNull(), without(text, F.col("gone"), min_words))
     joined = docs.join(gone, "row_key", "left").withColumn("left", left)
     columns = [F.coalesce("left.text", text).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "row_key"]
-    return joined.select(*columns, F.coalesce("left.removed", F.lit(0)).alias("removed_lines"))
+    removed = [F.coalesce(f"left.{c}", F.lit(0)).alias(f"removed_{c}") for c in ("lines", "words")]
+    return joined.select(*columns, *removed)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,35 @@ def test_against_all_runs(spark):
         assert sum(r.removed_lines for r in got) > 20
 
 
+def test_passages_inside_lines(spark):
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    words = lambda n: " ".join(word() for _ in range(n))
+    passage, short, plain = words(30) + ".\n" + words(30), words(49), " ".join(["same"] * 60)
+    rows = [(1, f"{words(9)} {passage} {words(5)}\n{short} x"), (2, f"a b {passage} c d\n\ne {short} y"), (3, f"k {plain}"), (4, f"l {plain} m")]
+    got = {r.doc_id: r for r in line_runs.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[1].removed_words == 0
+    assert got[2].text == f"a b \nc d\n\ne {short} y" and (got[2].removed_words, got[2].removed_lines) == (60, 0)
+    assert got[3].text == "k same " and got[4].text == "l m"
+
+
+def test_against_all_word_windows(spark):
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=rng.randrange(0, 60)))) for i in range(80)]
+    for min_words in (3, 4, 7):
+        seen, want = set(), {}
+        for i, text in rows:
+            words, gone = text.split(), set()
+            for k in range(len(words) - min_words + 1):
+                window = tuple(words[k : k + min_words])
+                if window in seen:
+                    gone.update(range(k, k + min_words))
+                seen.add(window)
+            want[i] = [w for k, w in enumerate(words) if k not in gone]
+        got = line_runs.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), min_words).collect()
+        assert {r.doc_id: r.text.split() for r in got} == want
+
+
 def test_empty_table(spark):
     assert line_runs.drop_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
