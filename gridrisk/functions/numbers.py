@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridrisk.functions.text import _col, strip
+from gridrisk.functions.text import WHITESPACE, _col, strip
 
 # A signed decimal with an optional exponent: 12, -1, 1., .5, 1.5e3.
 # Anything else (nan, inf, 1_000, 1,000, 0x10, 1d) is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same with white space on either side, in one pass.
+_PADDED_NUMBER = rf"\A[{WHITESPACE}]*({NUMBER_PATTERN[1:-1]})[{WHITESPACE}]*\z"
+
 # Damage-amount suffixes and the factor each one stands for.
 AMOUNT_SUFFIXES = {"K": 1e3, "M": 1e6, "B": 1e9}
 
 
-def _number_or_null(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-
-
 def to_number(c: Column | str) -> Column:
     """Lenient number: the stripped text as a double when it is a signed
     decimal, else null. Suffixed amounts, ``.`` and ``n/a`` give null."""
-    return _number_or_null(strip(_col(c)))
+    # Text that is no number never reaches the cast, which is slow to fail.
+    return F.nullif(F.regexp_extract(_col(c), _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -37,8 +37,8 @@ def parse_amount(c: Column | str) -> Column:
     factor = F.coalesce(
         *[F.when(last == s, F.lit(v)) for s, v in AMOUNT_SUFFIXES.items()], F.lit(None).cast("double")
     )
-    body = F.when(factor.isNotNull(), strip(text.substr(F.lit(1), F.length(text) - 1))).otherwise(text)
-    value = _number_or_null(body) * F.coalesce(factor, F.lit(1.0))
+    body = F.when(factor.isNotNull(), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    value = to_number(body) * F.coalesce(factor, F.lit(1.0))
     return F.coalesce(value, F.lit(0.0))
 
 

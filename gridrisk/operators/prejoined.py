@@ -1,20 +1,23 @@
 """Collapsing the pre-joined utility-by-storm table to one row per utility and state.
 
-"First" means the smallest ``row_seq`` (file order). Every source row gives one
-entry with its key's numbers, and one for each text that it carries: utility name,
-ownership, event and storm type. Entries are combined by key, kind and text,
-then by key. So one scan and two shuffles give all values, a key that
-holds a large share of the rows is spread by its texts, and no step sorts source rows.
+"First" means the smallest ``row_seq`` (file order). Source rows give three tables of
+partial results, each with only its own fields: numbers per key, texts per key with how often and where
+first they stand, and events per key with their first amounts. All three merge with those of
+other rows, and every key is in each. Text is only ever grouped by, never an aggregated value, so all
+groupings are hash aggregates, and a key that holds a large share of the rows is spread by its texts and events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions import clean_key, prefer_non_zero, strip, to_number
 from gridrisk.functions.numbers import dollars, money_sum
-from gridrisk.schemas import KEY, UNKNOWN
+from gridrisk.schemas import UNKNOWN
 
 ORDER = "row_seq"
 
@@ -27,123 +30,134 @@ METRIC_PAIRS = {
 MAXIMA = ("county_count", *METRIC_PAIRS)
 
 
-def _keyed(df: DataFrame, *cols) -> DataFrame:
-    return df.select(clean_key("utility_number").alias("utility_number"), clean_key("state").alias("state"), *cols)
+# Texts of which one is chosen per key, in the order of their columns.
+TEXTS = ("utility_name", "ownership", "primary_storm_type")
+
+
+def _key() -> Column:
+    # One struct, so that keys with a null part are equal in joins too.
+    return F.struct(clean_key("utility_number").alias("utility_number"), clean_key("state").alias("state")).alias("key")
 
 
 def _present(c: str) -> Column:
     # A stripped, non-empty text, else null.
-    s = strip(c)
-    return F.when(F.length(s) > 0, s)
+    return F.nullif(strip(c), F.lit(""))
 
 
-def _measured() -> dict[str, Column]:
-    metrics = {m: prefer_non_zero(to_number(a), to_number(b)) for m, (a, b) in METRIC_PAIRS.items()}
-    return {"county_count": to_number("county_count"), **metrics}
+class Parts(NamedTuple):
+    """Partial results per key: ``numbers`` (greatest values), ``texts`` (each with its rows and
+    the first of them) and ``events`` (each with its first row and the amounts there)."""
 
+    numbers: DataFrame
+    texts: DataFrame
+    events: DataFrame
 
-def _floored(c: str) -> Column:
-    return F.greatest(F.coalesce(F.max(c), F.lit(0.0)), F.lit(0.0))
 
+def _numbers(merged: DataFrame) -> DataFrame:
+    parsed = merged.select(_key(), *[to_number(c).alias(c) for c in ("county_count", *sum(METRIC_PAIRS.values(), ()))])
+    return parsed.select("key", "county_count", *[prefer_non_zero(a, b).alias(m) for m, (a, b) in METRIC_PAIRS.items()])
 
-def _entries() -> dict[str, Column]:
-    """What one source row tells, by kind."""
 
-    def entry(kind: str, text: Column, **numbers: Column) -> Column:
-        values = [numbers.get(c, F.lit(None)).cast("double").alias(c) for c in ("property", "crops", *MAXIMA)]
-        return F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("text"), *values)
+def _texts(merged: DataFrame, names: tuple[str, ...] = TEXTS) -> DataFrame:
+    value = {"primary_storm_type": _present("event_type")}
+    told = [F.struct(F.lit(TEXTS.index(n)).alias("kind"), value.get(n, F.col(n)).alias("text")) for n in names]
+    rows = merged.select(_key(), F.lit(1).cast("long").alias("rows"), F.col(ORDER).alias("first"), F.array(*told).alias("told"))
+    return rows.select("key", "rows", "first", F.inline("told"))
 
-    damages = {c: F.coalesce(to_number(f"damage_{c}_usd"), F.lit(0.0)) for c in ("property", "crops")}
-    return {
-        "key": entry("key", F.lit(None), **_measured()),
-        "name": entry("name", F.col("utility_name")),
-        "ownership": entry("ownership", F.col("ownership")),
-        "event": entry("event", _present("event_id"), **damages),
-        "type": entry("type", _present("event_type")),
-    }
 
+def _events(merged: DataFrame) -> DataFrame:
+    amounts = [F.coalesce(to_number(f"damage_{c}_usd"), F.lit(0.0)).alias(c) for c in ("property", "crops")]
+    return merged.select(_key(), _present("event_id").alias("event"), F.col(ORDER).alias("first"), *amounts)
 
-def _results() -> dict[str, tuple[str, Column]]:
-    """For each result column, the kind of entry that it needs and how it is made from combined entries."""
 
-    def of(kind: str, value: Column | str) -> Column:
-        return F.when(F.col("kind") == kind, F.col(value) if isinstance(value, str) else value)
+def _merged_numbers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(*[F.max(c).alias(c) for c in MAXIMA])
 
-    def first_usable(kind: str) -> Column:
-        text = F.col("text")
-        usable = F.when(~text.isin("", "."), F.col("first"))
-        return F.coalesce(F.min_by("text", of(kind, usable)), F.max(of(kind, F.when(text == ".", text))))
 
-    commonest = F.struct((-F.col("n")).alias("n"), F.col("first").alias("first"))
-    return {
-        "utility_name": ("name", first_usable("name")),
-        "ownership": ("ownership", first_usable("ownership")),
-        **{c: ("key", _floored(c)) for c in MAXIMA},
-        "storm_event_count": ("event", F.count(of("event", "text"))),
-        "total_property_damage_usd": ("event", dollars(money_sum(of("event", "property")))),
-        "total_crop_damage_usd": ("event", dollars(money_sum(of("event", "crops")))),
-        "primary_storm_type": ("type", F.coalesce(F.min_by("text", of("type", commonest)), F.lit(UNKNOWN))),
-    }
+def _merged_texts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "kind", "text").agg(F.sum("rows").alias("rows"), F.min("first").alias("first"))
 
 
-def summarize(merged: DataFrame, *columns: str) -> DataFrame:
-    """The asked result columns for every clean key of the table.
+def _merged_events(rows: DataFrame) -> DataFrame:
+    amounts = [F.min_by(c, "first").alias(c) for c in ("property", "crops")]
+    return rows.groupBy("key", "event").agg(*amounts, F.min("first").alias("first"))
 
-    ``utility_name`` and ``ownership`` are the first raw values that are not
-    null, empty or ``.``; else ``.`` if some row has it; else null. Event counts and
-    damages count each stripped non-empty event id once, by its first row;
-    ``primary_storm_type`` is the commonest type, a tie going to the one seen first,
-    or ``Unknown``. Maxima are those of :func:`floored_max`.
-    """
-    results = _results()
-    kinds = {"key", *(results[c][0] for c in columns)}
-    entries = F.array(*[entry for kind, entry in _entries().items() if kind in kinds])
-    told = _keyed(merged, ORDER, entries.alias("entries")).select(*KEY, ORDER, F.inline("entries"))
-    combined = (
-        told.where((F.col("kind") == "key") | F.col("text").isNotNull())
-        .groupBy(*KEY, "kind", "text")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(ORDER).alias("first"),
-            *[F.min_by(c, ORDER).alias(c) for c in ("property", "crops")],
-            *[F.max(c).alias(c) for c in MAXIMA],
-        )
+
+def parts_of(merged: DataFrame) -> Parts:
+    """The partial results of source rows."""
+    return Parts(_merged_numbers(_numbers(merged)), _merged_texts(_texts(merged)), _merged_events(_events(merged)))
+
+
+def merge_parts(*parts: Parts) -> Parts:
+    """The partial results of all source rows that ``parts`` come from, each row being in one of them."""
+    numbers, texts, events = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
+    return Parts(_merged_numbers(numbers), _merged_texts(texts), _merged_events(events))
+
+
+def _floored(numbers: DataFrame) -> DataFrame:
+    return numbers.select("key", *[F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0)).alias(c) for c in MAXIMA])
+
+
+def _chosen(texts: DataFrame, names: tuple[str, ...] = TEXTS) -> DataFrame:
+    """One row per key with its text of each kind in ``names``, all of which ``texts`` must hold."""
+    is_type = F.col("kind") == TEXTS.index("primary_storm_type")
+    worth = F.when(F.coalesce("text", F.lit("")) == "", 2).when(~is_type & (F.col("text") == "."), 1).otherwise(0)
+    order = Window.partitionBy("key", "kind").orderBy("worth", F.desc(F.when(is_type, F.col("rows"))), "first")
+    best = texts.withColumn("worth", worth).withColumn("place", F.row_number().over(order)).where("place = 1")
+    best = best.select("key", "kind", F.when(F.col("worth") < 2, F.col("text")).alias("text"))
+    # Each key has one row of every kind now, so the next rows hold its other texts.
+    in_key = Window.partitionBy("key").orderBy("kind")
+    wide = best.select("key", F.row_number().over(in_key).alias("place"), *[F.lead("text", i).over(in_key).alias(n) for i, n in enumerate(names)])
+    return wide.where("place = 1").drop("place").fillna(UNKNOWN, [n for n in names if n == "primary_storm_type"])
+
+
+def _damages(events: DataFrame) -> DataFrame:
+    amount = lambda c: dollars(money_sum(F.when(F.col("event").isNotNull(), F.col(c))))
+    return events.groupBy("key").agg(
+        F.count("event").alias("storm_event_count"),
+        amount("property").alias("total_property_damage_usd"),
+        amount("crops").alias("total_crop_damage_usd"),
     )
-    return combined.groupBy(*KEY).agg(*[results[c][1].alias(c) for c in columns])
+
+
+def _keyed(df: DataFrame, *cols) -> DataFrame:
+    return df.select("key.*", *(cols or [c for c in df.columns if c != "key"]))
 
 
 def first_non_empty(merged: DataFrame) -> DataFrame:
-    """Per clean key, the first usable utility name and ownership (see :func:`summarize`)."""
-    return summarize(merged, "utility_name", "ownership")
+    """Per clean key, the first utility name and ownership that are not null, empty or ``.``;
+    else ``.`` if some row has it; else null. Both stay as written."""
+    names = TEXTS[:2]
+    return _keyed(_chosen(_merged_texts(_texts(merged, names)), names))
 
 
 def floored_max(merged: DataFrame) -> DataFrame:
     """Per clean key, the greatest county count and greatest preferred metric
     (IEEE unless missing or 0, then other, then 0), each floored at 0."""
-    rows = _keyed(merged, *[value.alias(c) for c, value in _measured().items()])
-    return rows.groupBy(*KEY).agg(*[_floored(c).alias(c) for c in MAXIMA])
+    return _keyed(_floored(_merged_numbers(_numbers(merged))))
 
 
 def sum_first_per_event(merged: DataFrame) -> DataFrame:
-    """Damage totals per clean key, each event counted once by its first row;
-    0 and 0 for a key without events."""
-    return summarize(merged, "total_property_damage_usd", "total_crop_damage_usd")
+    """Damage totals per clean key, each stripped non-empty event id counted once
+    by its first row; 0 and 0 for a key without events."""
+    return _keyed(_damages(_merged_events(_events(merged))), "total_property_damage_usd", "total_crop_damage_usd")
 
 
 def mode_first_seen(merged: DataFrame) -> DataFrame:
     """Per clean key, the commonest stripped non-empty event type over all rows,
     a tie going to the type seen first; ``Unknown`` when there is none."""
-    return summarize(merged, "primary_storm_type")
+    names = TEXTS[2:]
+    return _keyed(_chosen(_merged_texts(_texts(merged, names)), names))
 
 
 def event_repeat_audit(merged: DataFrame) -> DataFrame:
     """Per clean key: all rows, rows with an event, distinct events, and the
     event rows that repeat an earlier event."""
     per_event = (
-        _keyed(merged, _present("event_id").alias("event")).groupBy(*KEY, "event").agg(F.count(F.lit(1)).alias("_n"))
+        merged.select(_key(), _present("event_id").alias("event")).groupBy("key", "event").agg(F.count(F.lit(1)).alias("_n"))
     )
-    return (
-        per_event.groupBy(*KEY)
+    return _keyed(
+        per_event.groupBy("key")
         .agg(
             F.sum("_n").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("event").isNotNull(), F.col("_n"))), F.lit(0)).alias("event_rows"),
@@ -156,25 +170,29 @@ def event_repeat_audit(merged: DataFrame) -> DataFrame:
 def distinct_events(merged: DataFrame) -> DataFrame:
     """Exact distinct stripped non-empty event ids per clean key; every key
     appears, with 0 when it has none."""
-    return event_repeat_audit(merged).select(*KEY, F.col("distinct_events").alias("storm_event_count"))
+    return event_repeat_audit(merged).select("utility_number", "state", F.col("distinct_events").alias("storm_event_count"))
 
 
 def distinct_events_approx(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct events per clean key from one HyperLogLog++ sketch per
     key, merged map-side: a single shuffle of sketches, not of event ids."""
-    event = _present("event_id")
-    return _keyed(merged, event.alias("event")).groupBy(*KEY).agg(
-        F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
-    )
+    estimate = F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
+    return _keyed(merged.select(_key(), _present("event_id").alias("event")).groupBy("key").agg(estimate))
 
 
 def collapse(merged: DataFrame) -> DataFrame:
-    """One unlabelled training row per clean key of the pre-joined table.
+    """One unlabelled training row per clean key of the pre-joined table."""
+    return collapse_parts(parts_of(merged))
+
+
+def collapse_parts(parts: Parts) -> DataFrame:
+    """One unlabelled training row per clean key of partial results.
 
     ``population_served`` is 0 (the table carries no customer count) and
     ownership may stay null.
     """
-    return summarize(merged, *_results()).select(
+    rows = _floored(parts.numbers).join(_chosen(parts.texts), "key").join(_damages(parts.events), "key")
+    return _keyed(rows).select(
         "utility_number",
         "utility_name",
         "state",
