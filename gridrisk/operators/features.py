@@ -26,6 +26,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.operators.quantiles import quantiles
 from gridrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED, TARGET
 
 FEATURES = "features"
@@ -38,8 +39,7 @@ def _missing_to_null(c: str) -> F.Column:
 
 def fit_medians(df: DataFrame, numeric=NUMERIC_FEATURES) -> dict[str, float | None]:
     """Exact median of each column's non-missing values (NaN is missing)."""
-    row = df.agg(*[F.median(_missing_to_null(c)).alias(c) for c in numeric]).first()
-    return {c: row[c] for c in numeric}
+    return quantiles(df, {c: (_missing_to_null(c), 0.5) for c in numeric}).first().asDict()
 
 
 def fill_medians(df: DataFrame, medians: dict) -> DataFrame:
@@ -114,16 +114,8 @@ def fit_preprocessing(
     train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, output: str = FEATURES
 ) -> PipelineModel:
     """Fit the preprocessing on ``train`` only; returns stock MLlib stages."""
-    # Medians and modes come from one pass over the training rows; the
-    # scaling needs the filled values, so it takes a second pass.
-    row = train.agg(
-        *[F.median(_missing_to_null(c)).alias(f"med_{c}") for c in numeric],
-        *[F.mode(c, True).alias(f"mode_{c}") for c in categorical],
-    ).first()
-    medians = {c: row[f"med_{c}"] for c in numeric}
-    modes = {c: row[f"mode_{c}"] for c in categorical}
-    filled = fill_medians(train, medians)
-    scaling = fit_scaling(filled, numeric)
+    medians, modes = fit_medians(train, numeric), fit_modes(train, categorical)
+    scaling = fit_scaling(fill_medians(train, medians), numeric)
     stats = statistics_stage(medians, scaling, modes)
     indexer = StringIndexer(
         inputCols=[_filled(c) for c in categorical],

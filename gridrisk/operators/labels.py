@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.operators.quantiles import quantiles
 from gridrisk.schemas import NUMERIC_FEATURES, TARGET, UNKNOWN
 
 # The three measures that define high risk, with the quantile of each.
@@ -32,16 +33,15 @@ def risk_cutoffs(df: DataFrame, approximate: bool = False, accuracy: int = 10_00
     Exact quantiles interpolate linearly between order statistics; the SAIDI
     median is null when no value is positive. ``approximate`` uses
     ``percentile_approx`` (a value of the column within ``1/accuracy`` of the
-    exact rank), for tables too large to merge every distinct value in one task.
+    exact rank), which reads the table once and shuffles only sketches.
     """
-    cols = []
+    wanted = {}
     for name, source, q, positive_only in CUTOFFS:
         c = F.col(source).cast("double")
-        if positive_only:
-            c = F.when(c > 0, c)
-        agg = F.percentile_approx(c, q, accuracy) if approximate else F.percentile(c, q)
-        cols.append(agg.cast("double").alias(name))
-    return df.agg(*cols)
+        wanted[name] = F.when(c > 0, c) if positive_only else c, q
+    if not approximate:
+        return quantiles(df, wanted)
+    return df.agg(*[F.percentile_approx(c, q, accuracy).cast("double").alias(name) for name, (c, q) in wanted.items()])
 
 
 def risk_label(df: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
