@@ -57,7 +57,7 @@ def model_home(spark: SparkSession, data_dir: str) -> str:
 def train_and_record(spark: SparkSession, source: DataFrame, home: str) -> dict:
     """Run the training job on a loaded training source; outputs go under ``home``.
 
-    Writes ``snapshot`` (normalized CSV), ``model`` (the stored model),
+    Writes ``snapshot`` (normalized CSV), ``model`` (a new version of the stored model),
     ``runs`` (history, appended) and ``latest_metrics`` (JSON, overwritten).
     Returns the test metrics with the split sizes.
     """
@@ -79,8 +79,8 @@ def fit_and_record(split: DataFrame, home: str) -> dict:
     model = fit_model(train)
     m = binary_metrics(predict(model, test)).first().asDict()
     n = {r["part"]: r["count"] for r in split.groupBy("part").count().collect()}
-    save_model(model, f"{home}/model")
-    run = record_run(spark, m, f"{home}/runs", f"{home}/latest_metrics", model, f"{home}/run_models")
+    stored = save_model(model, f"{home}/model")
+    run = record_run(spark, m, f"{home}/runs", f"{home}/latest_metrics", stored)
     result = {"n_train": n.get("train", 0), "n_test": n.get("test", 0), **m, "run_id": run["run_id"]}
     LOG.info("training run: %s", result)
     return result
@@ -91,9 +91,7 @@ def stored_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     home = model_home(spark, data_dir)
     try:
         return load_model(f"{home}/model")
-    except Exception as error:
-        if "does not exist" not in str(error) and "PATH_NOT_FOUND" not in str(error):
-            raise  # there is a model, but it can't be read
+    except FileNotFoundError:
         train_and_record(spark, _training(spark, data_dir), home)
         return load_model(f"{home}/model")
 
@@ -226,9 +224,10 @@ def random_forest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the stored model before saving and after loading in a new session."""
     model = stored_model(spark, data_dir)
-    path = save_model(model, f"{run_folder(spark, 'model_store')}/model")
+    home = f"{run_folder(spark, 'model_store')}/model"
+    save_model(model, home)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = load_model(home, fresh)
     rows = normalize_table(_training(fresh, data_dir))
     saved = predict(model, rows).withColumnsRenamed(
         {"prediction": "prediction_saved", "probability": "probability_saved"}

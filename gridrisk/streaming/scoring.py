@@ -2,8 +2,8 @@
 
 Each row is scored on its own: no windows, watermarks or state, so a late
 or redelivered request is simply scored when it arrives. Every micro-batch
-reloads the stored model, so a model saved during the run takes effect from
-the next batch. Results and rejects of batch ``n`` are written to their own
+looks for a new version of the stored model and loads it if there is one, so a model saved
+during the run takes effect from the next batch, and saving never disturbs a running one. Results and rejects of batch ``n`` are written to their own
 ``batch=<n>`` folders with overwrite, so a batch replayed after a restart
 replaces its earlier output instead of adding to it.
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridrisk.operators.model import load_model
+from gridrisk.operators.model import load_version
 from gridrisk.plans.model import score_requests
+from gridrisk.sources.versions import version_in_use
 
 REQUEST_SCHEMA = (
     "request_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, content_type string, body string"
@@ -45,9 +46,17 @@ def start_score_stream(
         .parquet(requests_dir)
     )
 
+    loaded: dict = {}  # the version last used
+
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        model = load_model(model_path)
-        out = score_requests(model, batch, f"{rejects_dir}/batch={batch_id}")
+        version = version_in_use(spark, model_path)
+        if version is None:
+            raise FileNotFoundError(f"no model in {model_path}")
+        if version not in loaded:
+            model = load_version(version, spark)
+            loaded.clear()
+            loaded[version] = model
+        out = score_requests(loaded[version], batch, f"{rejects_dir}/batch={batch_id}")
         out.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_dir)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridrisk.operators import features as feat
-from gridrisk.operators.model import binary_metrics, fit_model, load_model, predict, save_model, score
+from gridrisk.operators.model import binary_metrics, fit_model, load_model, load_version, predict, save_model, score
 from gridrisk.operators.training_source import category_domains, feature_contract, normalize_table
 from gridrisk.plans import model as plans
 from gridrisk.schemas import NUMERIC_FEATURES
 from gridrisk.sources.tables import read_table
+from gridrisk.sources.versions import versions
 from tests.conftest import data_dir
 
 
@@ -137,9 +138,12 @@ def test_forest_store_and_score(spark, training, tmp_path):
     acc = pred.select(F.avg((F.col("prediction") == F.col("outage_risk")).cast("double"))).first()[0]
     share = training.groupBy("outage_risk").count().agg(F.max("count")).first()[0] / training.count()
     assert acc > share
-    path = save_model(model, str(tmp_path / "m"))
-    save_model(model, path)
-    again = load_model(path)
+    home = str(tmp_path / "m")
+    first = save_model(fit_model(training.limit(200), params={"numTrees": 2}), home)
+    second = save_model(model, home)
+    again = load_model(home)
+    assert [r.folder for r in versions(spark, home).orderBy("number").collect()] == [first, second]
+    assert len(load_version(first, spark).stages[-1].trees) == 2  # the former version is kept
     a = predict(model, training).select("prediction", "probability").collect()
     b = predict(again, training).select("prediction", "probability").collect()
     assert a == b
@@ -160,3 +164,29 @@ def test_daily_scores_add_up_to_batch_scoring(spark, small_dir):
     assert sum(r.accepted for r in days) == len(scored)
     assert sum(r.rejected for r in days) == plans.request_rejects(spark, small_dir).count()
     assert round(sum(r.accepted * (r.high_risk_share or 0) for r in days)) == sum(scored)
+
+
+def test_stored_model_scores_alike_in_a_fresh_session(spark, small_dir, monkeypatch):
+    used, load = [], plans.load_model
+    monkeypatch.setattr(plans, "load_model", lambda home, session=None: used.append(session) or load(home, session))
+    rows = plans.model_store_query(spark, small_dir).collect()
+    assert used[-1] is not None and used[-1] is not spark
+    assert len(rows) == read_table(spark, small_dir, "risk_training").count()
+    assert all((r.prediction_saved, r.probability_saved) == (r.prediction_loaded, r.probability_loaded) for r in rows)
+
+
+def test_no_model_yet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_model(str(tmp_path))
+
+
+def test_training_runs_are_recorded(spark, small_dir):
+    runs = plans.run_record(spark, small_dir).collect()
+    assert len({r.run_id for r in runs}) == len(runs) == 2
+    assert {(r.experiment, r.run_name, tuple(sorted(r.params.items()))) for r in runs} == {
+        ("outage-risk", "random-forest", (("max_depth", "8"), ("model_type", "RandomForestClassifier"), ("n_estimators", "150"), ("random_state", "42")))
+    }
+    (job,) = plans.train_model(spark, small_dir).collect()
+    n = read_table(spark, small_dir, "risk_training").count()
+    assert (job.n_test, job.n_train) == (math.ceil(n / 4), n - math.ceil(n / 4))
+    assert (job.accuracy, job.precision, job.recall, job.f1) == (runs[0].accuracy, runs[0].precision, runs[0].recall, runs[0].f1)
