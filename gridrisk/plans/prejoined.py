@@ -44,14 +44,12 @@ MERGED_SOURCE_COLUMNS = {
 }
 
 
-def read_prejoined_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_prejoined_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read pre-joined CSV files by header name, only the columns the collapse needs.
 
-    ``row_seq`` orders the rows by file name, then line. Values may hold line
-    breaks, which makes each file one task: turn ``multi_line`` off for large files
-    known to hold none, and they are read in many.
+    ``row_seq`` orders the rows by file name, then line.
     """
-    return csv_scan(spark, path, MERGED_SOURCE_COLUMNS, multi_line, line_order="row_seq")
+    return csv_scan(spark, path, MERGED_SOURCE_COLUMNS, line_order="row_seq")
 
 
 def write_collapsed(df: DataFrame, path: str) -> dict:
@@ -90,9 +88,9 @@ def collapse_prejoined(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_to_csv(_merged(spark, data_dir), run_folder(spark, "collapse_prejoined"))
 
 
-def prejoined_from_csv(spark: SparkSession, source: str, path: str, multi_line: bool = True) -> DataFrame:
-    """:func:`collapse_to_csv` for the pre-joined CSV file or folder ``source``."""
-    return collapse_to_csv(read_prejoined_csv(spark, source, multi_line), path)
+def prejoined_from_csv(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """:func:`collapse_to_csv` for the pre-joined CSV file or folder ``source``, which is parsed once."""
+    return collapse_to_csv(materialize(read_prejoined_csv(spark, source), "prejoined_rows"), path)
 
 
 def first_non_empty_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
-from multiprocessing.pool import ThreadPool
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridrisk.functions import null_missing_tokens, to_number
+from gridrisk.sources.records import read_records
 
 LOG = logging.getLogger(__name__)
 
@@ -29,44 +27,22 @@ _WRITE_OPTIONS = {
 }
 
 
-def _read_text(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
-    # Every column as text, bound by header name. multiLine keeps quoted
-    # newlines inside one value but reads each file as one split, so turn it
-    # off for large files known to hold no newlines.
-    return spark.read.csv(
-        path,
-        header=True,
-        inferSchema=False,
-        escape='"',
-        quote='"',
-        multiLine=multi_line,
-        enforceSchema=False,  # a file whose header differs is an error, not read by position
-        nullValue=_UNQUOTED_EMPTY,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        mode="FAILFAST",
-    )
-
-
-def _files_by_header(spark: SparkSession, path: str, multi_line: bool) -> dict[tuple[str, ...], list[str]]:
-    # Files that share a header; reads the first line of each file. Files without any line are left out.
-    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
-    with ThreadPool(16) as pool:
-        headers = pool.map(lambda f: tuple(_read_text(spark, f, multi_line).columns), files)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for header, file in zip(headers, files):
-        if header:
-            groups.setdefault(header, []).append(file)
-    if not groups:
-        raise ValueError(f"no headed files in {path}")
-    return groups
+# How values stand in a record, the same for reading and parsing.
+_READ_OPTIONS = {
+    "escape": '"',
+    "quote": '"',
+    "multiLine": True,
+    "nullValue": _UNQUOTED_EMPTY,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "FAILFAST",
+}
 
 
 def csv_scan(
     spark: SparkSession,
     path: str,
     columns: dict[str, str] | list[str] | None = None,
-    multi_line: bool = True,
     null_tokens: bool = True,
     line_order: str | None = None,
 ) -> DataFrame:
@@ -78,24 +54,25 @@ def csv_scan(
     surrounding spaces included, except that a whole value equal to a
     missing-value token (empty, ``NA``, ``nan``, ``NULL``, ...) becomes null
     when ``null_tokens`` is on. ``.`` is not a token. ``line_order`` names an
-    extra first column that sorts the rows by file name, then line.
+    extra first column of numbers that rise with file name, then line. Large files are read by
+    many tasks, also where values hold line breaks (see :func:`read_records`).
     """
-    if columns is None:
-        reads = [_read_text(spark, path, multi_line)]
-        names = {c: c for c in reads[0].columns}
-    else:
-        names = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
-        groups = _files_by_header(spark, path, multi_line)
-        for header, files in groups.items():
-            if absent := [c for c in names if c not in header]:
-                raise ValueError(f"columns not in {files[0]}: {', '.join(absent)}")
-        reads = [_read_text(spark, files, multi_line) for files in groups.values()]
+    records, headers = read_records(spark, path)
+    if not headers:
+        raise ValueError(f"no headed files in {path}")
+    if columns is None and len(headers) > 1:
+        raise ValueError(f"files in {path} differ in their headers")
+    names = dict(columns) if isinstance(columns, dict) else {c: c for c in columns or headers[0]}
+    if absent := sorted({c for header in headers for c in names if c not in header}):
+        raise ValueError(f"columns not in every file of {path}: {', '.join(absent)}")
+
     value = null_missing_tokens if null_tokens else lambda c: c
-    wanted = [value(F.col(f"`{source}`")).alias(name) for source, name in names.items()]
-    if line_order:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-        wanted.insert(0, place.alias(line_order))
-    return reduce(DataFrame.union, [read.select(*wanted) for read in reads])
+    parsed = None
+    for number, header in enumerate(headers):
+        whole = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(header))), _READ_OPTIONS)
+        wanted = F.transform(F.array(whole), lambda row: F.struct(*[value(row[f"c{header.index(c)}"]).alias(name) for c, name in names.items()]))
+        parsed = F.when(F.col("header") == number, wanted) if parsed is None else parsed.when(F.col("header") == number, wanted)
+    return records.select(*([F.col("place").alias(line_order)] if line_order else []), F.inline(parsed))
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
@@ -110,7 +87,7 @@ def csv_sink(df: DataFrame, path: str) -> str:
 def read_back(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a folder written by :func:`csv_sink` as text (no token nulling),
     then cast to ``schema`` by column name when one is given."""
-    df = csv_scan(spark, path, null_tokens=False)
+    df = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, **_READ_OPTIONS)
     if schema is None:
         return df
     st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
