@@ -17,6 +17,7 @@ from gridrisk.functions.text import (
     MISSING_TOKENS,
     WHITESPACE,
     clean_key,
+    entity_key,
     null_missing_tokens,
     strip,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "STORM_STATE_NAMES",
     "WHITESPACE",
     "clean_key",
+    "entity_key",
     "null_missing_tokens",
     "parse_amount",
     "prefer_non_null",

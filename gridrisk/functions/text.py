@@ -57,6 +57,15 @@ def clean_key(c: Column | str) -> Column:
     return strip(c)
 
 
+def entity_key() -> Column:
+    """The clean utility number and state of a row as one column ``key``.
+
+    Two keys with the same parts are equal, nulls included, in groups and in joins, so a
+    grouped table can be joined where it lies.
+    """
+    return F.struct(clean_key("utility_number").alias("utility_number"), clean_key("state").alias("state")).alias("key")
+
+
 def null_missing_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Null a cell whose whole text is one of ``tokens``; other text is kept exactly."""
     c = _col(c)

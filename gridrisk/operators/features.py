@@ -23,7 +23,7 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.operators.quantiles import quantiles
@@ -165,8 +165,8 @@ def with_class_weights(df: DataFrame, label: str = TARGET, weight: str = "weight
 
 # ---------------------------------------------------------------- split
 
-# Range buckets of the row hash used to place each class's quota boundary.
-_BUCKET_BITS = 10
+# Ranges of row hashes counted at once, as bits, to find where a class reaches its quota.
+_RANGE_BITS = 12
 # Copies of one row are regenerated in chunks of at most this many.
 _CHUNK = 4096
 
@@ -187,60 +187,67 @@ def split_quotas(class_counts: dict, test_fraction: float) -> dict:
     return quota
 
 
+def _borders(hashed: DataFrame, label: str, quotas: dict) -> dict:
+    """For each class the hash at which its quota is reached, and how many rows with this very hash belong to it.
+
+    Ranges of hashes are counted, then ranges within the one that holds the quota, until that is
+    a single hash. Each pass reads the rows once and returns at most ``2**_RANGE_BITS`` counts per class.
+    """
+    borders: dict = {}
+    shift, current = 64, {k: (F.lit(True), 0) for k in quotas}
+    while current:
+        inside = F.lit(False)
+        for k, (in_range, _) in current.items():
+            inside |= F.col(label).eqNullSafe(F.lit(k)) & in_range
+        shift = max(shift - _RANGE_BITS, 0)
+        part = F.shiftright("_h", shift)
+        rows = hashed.where(inside).groupBy(label, part.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_h").alias("_low"), F.max("_h").alias("_high")
+        )
+        counts = sorted(rows.collect(), key=lambda r: r["_b"])
+        for k, (_, before) in list(current.items()):
+            for r in (r for r in counts if r[label] == k):
+                if before + r["_n"] > quotas[k]:
+                    break
+                before += r["_n"]
+            if r["_low"] == r["_high"]:
+                borders[k] = r["_low"], quotas[k] - before
+                del current[k]
+            else:
+                current[k] = part == r["_b"], before
+    return borders
+
+
 def stratified_split(df: DataFrame, label: str = TARGET, test_fraction: float = 0.25, seed: int = SEED) -> DataFrame:
     """Add ``part`` ('train' or 'test'), keeping each class's share in both.
 
     Rows are ordered within their class by a seeded hash of the whole row;
-    each class's first ``quota`` rows are test rows. Identical copies are
-    counted, not enumerated, so a row repeated many times never lands in one
-    task: the quota boundary is placed from per-(class, hash-range) counts,
-    and copies are regenerated in bounded chunks. Which rows are chosen
-    depends only on the data and the seed, never on partitioning.
+    each class's first ``quota`` rows are test rows. Comparing a row's hash with that at its class's
+    border tells its part, without a shuffle. Only copies of the row at the border itself may belong to both: they are
+    counted and regenerated in bounded chunks, so a row repeated many times never lands in one
+    task. Which rows are chosen depends only on the data and the seed, never on partitioning.
     """
     cols = df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).withColumn("_h", h)
-    distinct = distinct.withColumn("_b", F.shiftright("_h", 64 - _BUCKET_BITS))
-    per_bucket = distinct.groupBy(label, "_b").agg(F.sum("_c").alias("_bc")).collect()
-    counts: dict = {}
-    for r in per_bucket:
-        counts[r[label]] = counts.get(r[label], 0) + r["_bc"]
-    quota = split_quotas(counts, test_fraction)
-    # Rows before each bucket within its class: at most classes x 2^bits rows.
-    offsets, running = [], {}
-    for r in sorted(per_bucket, key=lambda r: (r[label], r["_b"])):
-        k = r[label]
-        offsets.append((k, r["_b"], running.get(k, 0), quota[k]))
-        running[k] = running.get(k, 0) + r["_bc"]
-    spark = df.sparkSession
-    label_type = dict(df.dtypes)[label]
-    off = spark.createDataFrame(offsets, f"{label} {label_type}, _b bigint, _before bigint, _quota bigint")
-    from pyspark.sql import Window
-
-    # Windows span one hash range of one class: balanced, small partitions.
-    within = Window.partitionBy(label, "_b").orderBy("_h", *cols).rowsBetween(Window.unboundedPreceding, -1)
-    placed = distinct.join(F.broadcast(off), [label, "_b"]).withColumn(
-        "_prior", F.col("_before") + F.coalesce(F.sum("_c").over(within), F.lit(0))
-    )
-    placed = placed.withColumn("_t", F.least(F.greatest(F.col("_quota") - F.col("_prior"), F.lit(0)), F.col("_c")))
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    quotas = split_quotas({r[label]: r["count"] for r in df.groupBy(label).count().collect()}, test_fraction)
+    border = left = F.lit(None).cast("long")
+    for k, (at, n) in _borders(hashed, label, quotas).items():
+        own = F.col(label).eqNullSafe(F.lit(k))
+        border, left = F.when(own, F.lit(at)).otherwise(border), F.when(own, F.lit(n)).otherwise(left)
+    hashed = hashed.withColumn("_border", border)
+    away = hashed.where("_h != _border").select(*cols, F.when(F.col("_h") < F.col("_border"), "test").otherwise("train").alias("part"))
+
+    # Only rows that share the border's hash from here on: as a rule copies of one row per class.
+    at_border = hashed.where("_h = _border").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(label).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    free = F.greatest(left - F.coalesce(F.sum("_c").over(earlier), F.lit(0)), F.lit(0))
+    at_border = at_border.withColumn("_t", F.least(free, "_c"))
     runs = F.array(
         F.struct(F.lit("test").alias("part"), F.col("_t").alias("n")),
         F.struct(F.lit("train").alias("part"), (F.col("_c") - F.col("_t")).alias("n")),
     )
-    chunks = (
-        placed.select(*cols, "_h", F.explode(runs).alias("_run"))
-        .where(F.col("_run.n") > 0)
-        .select(
-            *cols,
-            "_h",
-            F.col("_run.part").alias("part"),
-            F.col("_run.n").alias("_n"),
-            F.explode(F.sequence(F.lit(0), F.floor((F.col("_run.n") - 1) / _CHUNK).cast("bigint"))).alias("_k"),
-        )
-    )
-    size = F.least(F.lit(_CHUNK), F.col("_n") - F.col("_k") * _CHUNK).cast("int")
-    return (
-        chunks.repartition("_h", "part", "_k")
-        .select(*cols, "part", F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
-        .drop("_copy")
-    )
+    chunks = at_border.select(*cols, F.inline(runs)).where("n > 0")
+    chunks = chunks.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / _CHUNK))))
+    size = F.least(F.lit(_CHUNK), F.col("n") - F.col("_k") * _CHUNK).cast("int")
+    copies = chunks.repartition("part", "_k").select(*cols, "part", F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
+    return away.unionByName(copies.drop("_copy"))

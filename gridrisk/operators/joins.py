@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridrisk.schemas import KEY
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
-    """Left join on every key column with null matching null.
+def _with_key(df: DataFrame) -> DataFrame:
+    return df if "key" in df.columns else df.withColumn("key", F.struct(*KEY))
+
+
+def join_on_key(left: DataFrame, *rights: DataFrame) -> DataFrame:
+    """Left join each of ``rights`` on utility number and state, null matching null.
 
     Repeated keys on either side multiply rows; unmatched left rows keep null
-    right columns. The right side's key columns are dropped.
+    right columns. A right side that was grouped by :func:`entity_key` keeps it as ``key``
+    and is joined without another shuffle; the left side is shuffled once for all joins.
     """
-    r = right.select(*[right[k].alias(f"_r_{k}") for k in key], *[c for c in right.columns if c not in key])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in key])
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in key])
+    joined = _with_key(left)
+    for right in rights:
+        joined = joined.join(_with_key(right).drop(*KEY), "key", "left")
+    return joined.drop("key")
 
 
 def join_entity(roster: DataFrame, counts: DataFrame, reliability: DataFrame) -> DataFrame:
     """Conformed roster, then county counts, then reliability metrics, on the key."""
-    return join_on_key(join_on_key(roster, counts), reliability)
+    return join_on_key(roster, counts, reliability)
 
 
 def join_state(left: DataFrame, rollup: DataFrame, state: str = "state") -> DataFrame:

@@ -2,43 +2,25 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from gridrisk.session import materialize
 
-def _index_within_partition(batches):
-    # Running position of each row inside its (already sorted) partition.
-    part = TaskContext.get().partitionId()
-    start = 0
-    for batch in batches:
-        n = batch.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array([part] * n, pa.int32()), pa.array(range(start, start + n), pa.int64())],
-            names=[*batch.schema.names, "_part", "_idx"],
-        )
-        start += n
+_IN_PARTITION = 33  # bits of monotonically_increasing_id() that count within a partition
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (a total order).
 
-    Rows are range-partitioned and sorted within partitions; each partition
-    numbers its rows locally, and per-partition offsets (one row per
-    partition, a bounded table) are added through a broadcast join.
+    Rows are range-partitioned, sorted within partitions and written once to the shared folder with
+    their partition and place in it. The sizes of the partitions, one row each, then give every partition its start.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = T.StructType([*ordered.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_idx", T.LongType())])
-    local = ordered.mapInArrow(_index_within_partition, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # A window over the per-partition sizes only: one row per partition.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    out = local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_idx") + 1)
-    return out.drop("_part", "_idx", "_offset")
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "ordered_rows")
+    placed = placed.withColumn("_part", F.shiftright("_place", _IN_PARTITION))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    out = placed.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    position = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << _IN_PARTITION) - 1)) + 1
+    return out.withColumn(name, position).drop("_place", "_part", "_before")

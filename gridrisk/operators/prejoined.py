@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.functions import clean_key, prefer_non_zero, strip, to_number
+from gridrisk.functions import entity_key, prefer_non_zero, strip, to_number
 from gridrisk.functions.numbers import dollars, money_sum
 from gridrisk.schemas import UNKNOWN
 
@@ -34,11 +34,6 @@ MAXIMA = ("county_count", *METRIC_PAIRS)
 TEXTS = ("utility_name", "ownership", "primary_storm_type")
 
 
-def _key() -> Column:
-    # One struct, so that keys with a null part are equal in joins too.
-    return F.struct(clean_key("utility_number").alias("utility_number"), clean_key("state").alias("state")).alias("key")
-
-
 def _present(c: str) -> Column:
     # A stripped, non-empty text, else null.
     return F.nullif(strip(c), F.lit(""))
@@ -54,20 +49,20 @@ class Parts(NamedTuple):
 
 
 def _numbers(merged: DataFrame) -> DataFrame:
-    parsed = merged.select(_key(), *[to_number(c).alias(c) for c in ("county_count", *sum(METRIC_PAIRS.values(), ()))])
+    parsed = merged.select(entity_key(), *[to_number(c).alias(c) for c in ("county_count", *sum(METRIC_PAIRS.values(), ()))])
     return parsed.select("key", "county_count", *[prefer_non_zero(a, b).alias(m) for m, (a, b) in METRIC_PAIRS.items()])
 
 
 def _texts(merged: DataFrame, names: tuple[str, ...] = TEXTS) -> DataFrame:
     value = {"primary_storm_type": _present("event_type")}
     told = [F.struct(F.lit(TEXTS.index(n)).alias("kind"), value.get(n, F.col(n)).alias("text")) for n in names]
-    rows = merged.select(_key(), F.lit(1).cast("long").alias("rows"), F.col(ORDER).alias("first"), F.array(*told).alias("told"))
+    rows = merged.select(entity_key(), F.lit(1).cast("long").alias("rows"), F.col(ORDER).alias("first"), F.array(*told).alias("told"))
     return rows.select("key", "rows", "first", F.inline("told"))
 
 
 def _events(merged: DataFrame) -> DataFrame:
     amounts = [F.coalesce(to_number(f"damage_{c}_usd"), F.lit(0.0)).alias(c) for c in ("property", "crops")]
-    return merged.select(_key(), _present("event_id").alias("event"), F.col(ORDER).alias("first"), *amounts)
+    return merged.select(entity_key(), _present("event_id").alias("event"), F.col(ORDER).alias("first"), *amounts)
 
 
 def _merged_numbers(rows: DataFrame) -> DataFrame:
@@ -154,7 +149,7 @@ def event_repeat_audit(merged: DataFrame) -> DataFrame:
     """Per clean key: all rows, rows with an event, distinct events, and the
     event rows that repeat an earlier event."""
     per_event = (
-        merged.select(_key(), _present("event_id").alias("event")).groupBy("key", "event").agg(F.count(F.lit(1)).alias("_n"))
+        merged.select(entity_key(), _present("event_id").alias("event")).groupBy("key", "event").agg(F.count(F.lit(1)).alias("_n"))
     )
     return _keyed(
         per_event.groupBy("key")
@@ -177,7 +172,7 @@ def distinct_events_approx(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct events per clean key from one HyperLogLog++ sketch per
     key, merged map-side: a single shuffle of sketches, not of event ids."""
     estimate = F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
-    return _keyed(merged.select(_key(), _present("event_id").alias("event")).groupBy("key").agg(estimate))
+    return _keyed(merged.select(entity_key(), _present("event_id").alias("event")).groupBy("key").agg(estimate))
 
 
 def collapse(merged: DataFrame) -> DataFrame:

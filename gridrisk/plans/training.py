@@ -38,7 +38,7 @@ from gridrisk.operators.reliability import (
 from gridrisk.operators.roster import conform_columns, drop_missing
 from gridrisk.operators.states import state_code_column
 from gridrisk.operators.storms import coded_storms, mode_smallest, storm_rollup, storm_state_rejects
-from gridrisk.operators.territory import county_count, county_profile
+from gridrisk.operators.territory import county_count, county_counts_by_key, county_profile, county_profile_by_key
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
 from gridrisk.session import materialize, run_folder
 from gridrisk.sources.csv import csv_scan, csv_sink, read_back
@@ -79,7 +79,7 @@ def _t(spark, data_dir, name):
 
 def entity_rows(roster: DataFrame, territory: DataFrame, cells: DataFrame) -> DataFrame:
     """Conformed roster joined to county counts, then to reliability metrics."""
-    return join_entity(conform_columns(roster), county_count(territory), reliability_metrics(cells)).select(
+    return join_entity(conform_columns(roster), county_counts_by_key(territory), reliability_metrics(cells)).select(
         "utility_number",
         "utility_name",
         "state",
@@ -119,7 +119,7 @@ def build_wide_profile(
         clean_key("state").alias("state"),
         "ownership",
     )
-    out = join_on_key(join_on_key(left, county_profile(territory)), ieee_metrics(cells))
+    out = join_on_key(left, county_profile_by_key(territory), ieee_metrics(cells))
     out = join_state(out, storm_rollup(storms, names))
     return out.select(
         "data_year",

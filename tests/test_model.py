@@ -44,6 +44,13 @@ def test_split_exact_and_stable(spark, training):
     assert sorted(map(key, rows), key=repr) == sorted(map(key, b.collect()), key=repr)
 
 
+def test_split_is_the_same_however_ranges_are_counted(spark, training, monkeypatch):
+    rows = lambda: sorted(map(repr, feat.stratified_split(training).collect()))
+    want = rows()
+    monkeypatch.setattr(feat, "_RANGE_BITS", 5)
+    assert rows() == want
+
+
 def test_split_many_copies(spark, training):
     # One row repeated many times must still give exact quotas.
     one = training.limit(1)
