@@ -346,7 +346,7 @@ def fill_defaults_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_cutoffs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three risk cutoffs over the unlabelled training rows."""
-    return risk_cutoffs(unlabelled_rows(*_sources(spark, data_dir)))
+    return risk_cutoffs(materialize(unlabelled_rows(*_sources(spark, data_dir)), "training_rows"))
 
 
 def class_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Exact quantiles against ``percentile``."""
 
-import math
 import random
 
 from pyspark.sql import functions as F
 
+from gridrisk.operators import quantiles as module
 from gridrisk.operators.quantiles import quantiles
 from gridrisk.sources.tables import read_table
 from tests.conftest import data_dir
@@ -15,11 +15,11 @@ SHARES = (0.0, 0.1, 0.5, 0.75, 0.999, 1.0)
 def _same(df, columns):
     wanted = {f"{c}_{i}": (c, q) for c in columns for i, q in enumerate(SHARES)}
     got = quantiles(df, wanted).collect()
-    want = df.agg(*[F.percentile(F.col(c).cast("double"), q).alias(name) for name, (c, q) in wanted.items()]).first()
+    number = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+    want = df.agg(*[F.percentile(number(c), q).alias(name) for name, (c, q) in wanted.items()]).first()
     assert len(got) == 1
     for name in wanted:
-        a, b = got[0][name], want[name]
-        assert a == b or (a is not None and b is not None and math.isnan(a) and math.isnan(b)), (name, a, b)
+        assert got[0][name] == want[name], name
 
 
 def test_given_tables(spark):
@@ -37,14 +37,8 @@ def test_hot_values_gaps_and_empty_tables(spark):
     _same(df.limit(0), ("a", "b", "c"))
 
 
-def test_values_are_ranked_in_many_partitions(spark):
-    # Many small partitions, so that both neighbours of a rank may lie in different ones.
-    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.shuffle.partitions", 40)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        for n in (39, 40, 200):
-            _same(spark.range(n).select((F.col("id") * 1.5).alias("a")), ("a",))
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def test_rough_guesses_take_more_rounds(spark, monkeypatch):
+    monkeypatch.setattr(module, "ACCURACY", 10)
+    rng = random.Random(9)
+    rows = [(float(i), 7.0 if i % 3 else rng.uniform(-9, 9), float("inf") if i % 4 else -1e300) for i in range(5000)]
+    _same(spark.createDataFrame(rows, "a double, b double, c double"), ("a", "b", "c"))
