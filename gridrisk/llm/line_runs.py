@@ -66,6 +66,14 @@ def without(text: Column, starts: Column, min_words: int) -> Column:
     return _let(cuts, lambda c: _let(split(text), lambda old: _let(split(_let(pieces, lambda p: rest(p, c))), lambda new: lines(old, new, c))))
 
 
+def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """``row_key`` of the ``texts`` of ``min_words`` words or more that a smaller id has too. They lose all their words."""
+    keys = texts.select("row_key", "id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), (F.size(words_of(F.col("text"))) >= min_words).alias("long_enough"))
+    keys = materialize(keys.where("long_enough").drop("long_enough"), "digests")
+    first = keys.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(first, "digest").where("id > first").select("row_key").distinct()
+
+
 def drop_repeated_runs(
     docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -77,13 +85,16 @@ def drop_repeated_runs(
     lines without words stay. A text of which nothing is left is one empty line. A null text stays null. Equal rows
     with equal ids are one document, so neither loses words to the other. Other columns are kept as they are.
     """
-    docs = docs.drop("removed_lines", "removed_words", "row_key", "gone").withColumn("row_key", F.xxhash64(id_column, text_column))
-    texts = docs.select("row_key", F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = texts.select("row_key", F.explode(_let(words_of(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
-    found = materialize(found.select("row_key", "segment.*"), "segments")
-    spot = F.xxhash64("row_key", "start")
+    docs = docs.drop("removed_lines", "removed_words", "row_key", "gone", "is_copy").withColumn("row_key", F.xxhash64(id_column, text_column))
+    texts = docs.select("row_key", F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
+    copies = later_copies(texts, min_words)
+
+    found = texts.select("text_key", F.explode(_let(words_of(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
+    found = materialize(found.select("text_key", "segment.*"), "segments")
+    # Copies of a whole text have their segments at the same places, which doesn't count.
+    spot = F.xxhash64("text_key", "start")
     twice = found.groupBy("key").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("key")
-    places = found.join(twice, "key", "left_semi").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    places = found.join(twice, "key", "left_semi").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
 
     def windows(words: Column) -> Column:
         around = lambda s: F.sequence(F.greatest(s - (min_words - min_words // 2 - 1), F.lit(0)), s)
@@ -91,16 +102,22 @@ def drop_repeated_runs(
         fitting = F.filter(starts, lambda s: s + min_words <= F.size(words))
         return F.transform(fitting, lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(min_words))).alias("rank"), s.alias("start")))
 
-    runs = texts.join(places, "row_key").select("row_key", "id", F.explode(_let(words_of(F.col("text")), windows)).alias("run"))
-    # A decimal, so that ids of any size and words make one number to compare.
-    place = F.coalesce("id", F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("run.start")
-    runs = materialize(runs.select("row_key", "run.*", place.cast("decimal(32,0)").alias("place")), "windows")
+    # Id and word make one number to compare: a long if all fit, else a decimal.
+    limits = texts.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+    longest = (found.agg(F.max("start")).first()[0] or 0) + min_words
+    kind = "long" if max(abs(int(x or 0)) + 2 for x in limits) * longest < 1 << 63 else "decimal(38,0)"
+    place = F.coalesce("id", F.lit((limits["low"] or 0) - 1)).cast(kind) * F.lit(longest).cast("long" if kind == "long" else "decimal(12,0)") + F.col("run.start")
+    runs = texts.join(places, "text_key").select("row_key", "id", F.explode(_let(words_of(F.col("text")), windows)).alias("run"))
+    runs = materialize(runs.select("row_key", "run.rank", place.cast(kind).alias("place")), "windows")
     first = runs.groupBy("rank").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     later = runs.join(first.select("rank", "first"), "rank").where("place > first")
-    gone = later.groupBy("row_key").agg(F.sort_array(F.collect_set("start")).alias("gone"))
+    start = F.pmod("place", F.lit(longest)).cast("int")
+    gone = later.groupBy("row_key").agg(F.sort_array(F.collect_set(start)).alias("gone"))
+    gone = gone.join(copies.withColumn("is_copy", F.lit(True)), "row_key", "full")
 
     text = F.col(text_column)
-    left = F.when(F.col("gone").isNotNull(), without(text, F.col("gone"), min_words))
+    every = F.sequence(F.lit(0), F.size(words_of(text)) - min_words)
+    left = F.when(F.col("is_copy"), without(text, every, min_words)).when(F.col("gone").isNotNull(), without(text, F.col("gone"), min_words))
     joined = docs.join(gone, "row_key", "left").withColumn("left", left)
     columns = [F.coalesce("left.text", text).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "row_key"]
     removed = [F.coalesce(f"left.{c}", F.lit(0)).alias(f"removed_{c}") for c in ("lines", "words")]

@@ -20,6 +20,7 @@ def test_stages(spark, small_dir):
     good, cleaned, single, mixed, encoded = results
     assert quality.judge(good).where("not kept").isEmpty()
     assert cleaned.where(F.length("text") != F.col("n_chars")).join(good.where(F.length("text") != F.col("n_chars")), "doc_id", "left_anti").isEmpty()
+    assert quality.judge(cleaned).where("not kept").isEmpty()  # no scraps
     assert near_copies.near_copies(single).where("not kept").isEmpty()
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
     assert encoded.count() == mixed.count() and encoded.where("n_tokens = 0").isEmpty()
