@@ -23,10 +23,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those of which nothing is left go."""
-    rest = line_runs.drop_repeated_runs(docs).where("removed_words = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    """Documents without passages that an earlier one has. Those of which too little is left to pass the quality rules go."""
+    rest = line_runs.drop_repeated_runs(docs)
     length = F.length("text").cast(dict(docs.dtypes)["n_chars"])
-    return rest.withColumn("n_chars", F.when(F.col("removed_words") > 0, length).otherwise(F.col("n_chars"))).select(docs.columns)
+    rest = rest.withColumn("n_chars", F.when(F.col("removed_words") > 0, length).otherwise(F.col("n_chars")))
+    judged = quality.judge(rest.withColumn("shortened", F.when(F.col("removed_words") > 0, F.col("text"))), "shortened")
+    return judged.where("removed_words = 0 or kept").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
