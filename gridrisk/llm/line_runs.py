@@ -20,8 +20,13 @@ MIN_WORDS = 50
 ANCHORS = 16  # one word in so many is an anchor
 
 
+def word_hashes(text: Column) -> Column:
+    """A number for each word of a text, the same for equal words. Numbers are faster to compare than words."""
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
 def segments(words: Column, min_words: int = MIN_WORDS) -> Column:
-    """Structs of ``key`` and ``start``: equal windows of ``min_words`` words hold an equal segment at the same place."""
+    """Structs of ``key`` and ``start``: equal windows of ``min_words`` words, given by their hashes, hold an equal segment at the same place."""
     length = min_words // 2 + 1
     n = F.size(words)
 
@@ -32,20 +37,24 @@ def segments(words: Column, min_words: int = MIN_WORDS) -> Column:
         every = F.concat(anchors, F.transform(anchors, lambda a: a - length + 1), between)
         return F.array_distinct(F.filter(every, lambda s: (s >= 0) & (s + length <= n)))
 
-    is_anchor = lambda w, i: F.when(F.xxhash64(w).bitwiseAND(F.lit(ANCHORS - 1)) == 0, i)
+    is_anchor = lambda w, i: F.when(w.bitwiseAND(F.lit(ANCHORS - 1)) == 0, i)
     anchors = F.array_compact(F.transform(words, is_anchor))
     key = lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(length))).alias("key"), s.alias("start"))
     return F.when(n >= min_words, F.transform(_let(anchors, starts), key))
 
 
-def without(text: Column, starts: Column, min_words: int) -> Column:
-    """``text`` without the windows that begin at the words ``starts`` (sorted): a struct of ``text``, ``lines`` and ``words`` removed.
+def joined_windows(starts: Column, min_words: int) -> Column:
+    """The runs of words, from ``a`` to before ``b``, that the windows at ``starts`` (a sorted column) cover."""
+    first = F.filter(starts, lambda s, i: F.coalesce(s > F.get(starts, i - 1) + min_words, F.lit(True)))
+    last = F.filter(starts, lambda s, i: F.coalesce(F.get(starts, i + 1) > s + min_words, F.lit(True)))
+    return F.transform(first, lambda s, i: F.struct(s.alias("a"), (F.get(last, i) + min_words).alias("b")))
+
+
+def without(text: Column, cuts: Column) -> Column:
+    """``text`` without the runs of words ``cuts``: a struct of ``text``, ``lines`` and ``words`` removed.
 
     Lines of which no word is left go; lines that had none stay.
     """
-    first = F.filter(starts, lambda s, i: F.coalesce(s > F.get(starts, i - 1) + min_words, F.lit(True)))
-    last = F.filter(starts, lambda s, i: F.coalesce(F.get(starts, i + 1) > s + min_words, F.lit(True)))
-    cuts = F.transform(first, lambda s, i: F.struct(s.alias("a"), (F.get(last, i) + min_words).alias("b")))
     # Each word with the white space behind it.
     pieces = F.regexp_extract_all(text, F.lit("[^ \\t-\\r]+[ \\t-\\r]*"), F.lit(0))
 
@@ -66,10 +75,9 @@ def without(text: Column, starts: Column, min_words: int) -> Column:
     return _let(cuts, lambda c: _let(split(text), lambda old: _let(split(_let(pieces, lambda p: rest(p, c))), lambda new: lines(old, new, c))))
 
 
-def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
-    """``row_key`` of the ``texts`` of ``min_words`` words or more that a smaller id has too. They lose all their words."""
-    keys = texts.select("row_key", "id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), (F.size(words_of(F.col("text"))) >= min_words).alias("long_enough"))
-    keys = materialize(keys.where("long_enough").drop("long_enough"), "digests")
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``row_key`` of the ``texts`` that a smaller id has too."""
+    keys = materialize(texts.where("text is not null").select("row_key", "id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")), "digests")
     first = keys.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return keys.join(first, "digest").where("id > first").select("row_key").distinct()
 
@@ -83,13 +91,15 @@ def drop_repeated_runs(
     begin and end inside lines, and white space doesn't tell them apart. Adds ``removed_words`` and
     ``removed_lines``, by how many lines the text is shorter: those that lost all their words go, and
     lines without words stay. A text of which nothing is left is one empty line. A null text stays null. Equal rows
-    with equal ids are one document, so neither loses words to the other. Other columns are kept as they are.
+    with equal ids are one document, so neither loses words to the other. Ids are whole numbers; null comes first. Other columns are kept as they are.
     """
     docs = docs.drop("removed_lines", "removed_words", "row_key", "gone", "is_copy").withColumn("row_key", F.xxhash64(id_column, text_column))
-    texts = docs.select("row_key", F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    copies = later_copies(texts, min_words)
+    limits = docs.agg(F.min(id_column).alias("low"), F.max(id_column).alias("high")).first()
+    own_id = F.coalesce(id_column, F.lit((limits["low"] or 0) - 1))  # a document without an id comes first
+    texts = docs.select("row_key", own_id.alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
+    copies = later_copies(texts)
 
-    found = texts.select("text_key", F.explode(_let(words_of(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
+    found = texts.select("text_key", F.explode(_let(word_hashes(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
     found = materialize(found.select("text_key", "segment.*"), "segments")
     # Copies of a whole text have their segments at the same places, which doesn't count.
     spot = F.xxhash64("text_key", "start")
@@ -103,11 +113,10 @@ def drop_repeated_runs(
         return F.transform(fitting, lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(min_words))).alias("rank"), s.alias("start")))
 
     # Id and word make one number to compare: a long if all fit, else a decimal.
-    limits = texts.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
     longest = (found.agg(F.max("start")).first()[0] or 0) + min_words
     kind = "long" if max(abs(int(x or 0)) + 2 for x in limits) * longest < 1 << 63 else "decimal(38,0)"
-    place = F.coalesce("id", F.lit((limits["low"] or 0) - 1)).cast(kind) * F.lit(longest).cast("long" if kind == "long" else "decimal(12,0)") + F.col("run.start")
-    runs = texts.join(places, "text_key").select("row_key", "id", F.explode(_let(words_of(F.col("text")), windows)).alias("run"))
+    place = F.col("id").cast(kind) * F.lit(longest).cast("long" if kind == "long" else "decimal(12,0)") + F.col("run.start")
+    runs = texts.join(places, "text_key").select("row_key", "id", F.explode(_let(word_hashes(F.col("text")), windows)).alias("run"))
     runs = materialize(runs.select("row_key", "run.rank", place.cast(kind).alias("place")), "windows")
     first = runs.groupBy("rank").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     later = runs.join(first.select("rank", "first"), "rank").where("place > first")
@@ -116,8 +125,11 @@ def drop_repeated_runs(
     gone = gone.join(copies.withColumn("is_copy", F.lit(True)), "row_key", "full")
 
     text = F.col(text_column)
-    every = F.sequence(F.lit(0), F.size(words_of(text)) - min_words)
-    left = F.when(F.col("is_copy"), without(text, every, min_words)).when(F.col("gone").isNotNull(), without(text, F.col("gone"), min_words))
+    # A copy of a text that is long enough is one repeated run.
+    n = F.when(F.col("is_copy"), F.size(words_of(text)))
+    cuts = _let(n, lambda n: F.when(n >= min_words, F.array(F.struct(F.lit(0).alias("a"), n.alias("b")))))
+    cuts = F.coalesce(cuts, F.when(F.col("gone").isNotNull(), joined_windows(F.col("gone"), min_words)))
+    left = _let(cuts, lambda c: F.when(c.isNotNull(), without(text, c)))
     joined = docs.join(gone, "row_key", "left").withColumn("left", left)
     columns = [F.coalesce("left.text", text).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "row_key"]
     removed = [F.coalesce(f"left.{c}", F.lit(0)).alias(f"removed_{c}") for c in ("lines", "words")]

@@ -73,9 +73,10 @@ def test_copies_of_whole_texts(spark):
     words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
     text, short = words(80), words(49)
     big = 10**17  # ids and words don't fit a long together
-    rows = [(big, text), (big + 1, text), (big + 2, f"a {text} b"), (big + 2, text), (3, short), (4, short), (None, "x " + short + " y"), (5, short + " y")]
+    rows = [(big, text), (big + 1, text), (big + 2, f"a {text} b"), (big + 2, text), (3, short), (4, short), (None, "x " + short + " y"), (5, short + " y"), (None, words(70)), (6, None)]
+    rows.append((7, rows[-2][1]))
     got = {(r.doc_id, r.text) for r in line_runs.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {(big, text), (big + 1, ""), (big + 2, "a b"), (big + 2, ""), (3, short), (4, short), (None, "x " + short + " y"), (5, "")}
+    assert got == {(big, text), (big + 1, ""), (big + 2, "a b"), (big + 2, ""), (3, short), (4, short), (None, "x " + short + " y"), (5, ""), rows[-3], (6, None), (7, "")}
 
 
 def test_empty_table(spark):
