@@ -2,6 +2,7 @@
 
 from gridrisk.functions.numbers import (
     NUMBER_PATTERN,
+    amount_or_null,
     parse_amount,
     prefer_non_null,
     prefer_non_zero,
@@ -28,6 +29,7 @@ __all__ = [
     "SHORT_STATE_NAMES",
     "STORM_STATE_NAMES",
     "WHITESPACE",
+    "amount_or_null",
     "clean_key",
     "entity_key",
     "null_missing_tokens",

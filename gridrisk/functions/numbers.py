@@ -25,6 +25,17 @@ def to_number(c: Column | str) -> Column:
     return F.nullif(F.regexp_extract(_col(c), _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
 
 
+def amount_or_null(c: Column | str) -> Column:
+    """:func:`parse_amount`, but null where the text holds no amount."""
+    text = F.upper(strip(_col(c)))
+    last = F.substring(text, -1, 1)
+    factor = F.coalesce(
+        *[F.when(last == s, F.lit(v)) for s, v in AMOUNT_SUFFIXES.items()], F.lit(None).cast("double")
+    )
+    body = F.when(factor.isNotNull(), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    return to_number(body) * F.coalesce(factor, F.lit(1.0))
+
+
 def parse_amount(c: Column | str) -> Column:
     """Damage text such as ``1.5M`` or `` 2.5k `` in US dollars.
 
@@ -32,14 +43,7 @@ def parse_amount(c: Column | str) -> Column:
     rest by a thousand, a million or a billion. Missing, empty, ``.`` and junk
     give 0.0, never null.
     """
-    text = F.upper(strip(_col(c)))
-    last = F.substring(text, -1, 1)
-    factor = F.coalesce(
-        *[F.when(last == s, F.lit(v)) for s, v in AMOUNT_SUFFIXES.items()], F.lit(None).cast("double")
-    )
-    body = F.when(factor.isNotNull(), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    value = to_number(body) * F.coalesce(factor, F.lit(1.0))
-    return F.coalesce(value, F.lit(0.0))
+    return F.coalesce(amount_or_null(c), F.lit(0.0))
 
 
 def prefer_non_null(primary: Column | str, fallback: Column | str) -> Column:
