@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.operators import features as feat
 from gridrisk.operators.model import (
+    FOREST_PARAMS,
     binary_metrics,
     fit_model,
     load_model,
@@ -71,16 +72,16 @@ def train_and_record(spark: SparkSession, source: DataFrame, home: str) -> dict:
         split.unpersist()
 
 
-def fit_and_record(split: DataFrame, home: str) -> dict:
+def fit_and_record(split: DataFrame, home: str, max_depth: int = FOREST_PARAMS["maxDepth"]) -> dict:
     """Fit on the rows whose ``part`` is 'train', evaluate on the others, store model and run under ``home``."""
     spark = split.sparkSession
     train = split.where(F.col("part") == "train").drop("part")
     test = split.where(F.col("part") == "test").drop("part")
-    model = fit_model(train)
+    model = fit_model(train, params={"maxDepth": max_depth})
     m = binary_metrics(predict(model, test)).first().asDict()
     n = {r["part"]: r["count"] for r in split.groupBy("part").count().collect()}
     stored = save_model(model, f"{home}/model")
-    run = record_run(spark, m, f"{home}/runs", f"{home}/latest_metrics", stored)
+    run = record_run(spark, m, f"{home}/runs", f"{home}/latest_metrics", stored, params={"max_depth": str(max_depth)})
     result = {"n_train": n.get("train", 0), "n_test": n.get("test", 0), **m, "run_id": run["run_id"]}
     LOG.info("training run: %s", result)
     return result
