@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from gridrisk.llm.positions import lay_out
 from gridrisk.llm.quality import words_of
+from gridrisk.session import materialize
 from gridrisk.sources.tables import read_table
 
 MOST_REPEATS = 3
@@ -134,6 +135,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all documents takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words), ``source``."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
-    return mix(sized).select(
+    # Stored, so that the texts are cut into words only once.
+    return mix(materialize(sized, "sizes")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).cast("long").alias("taken"), "source"
     )
