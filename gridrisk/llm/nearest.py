@@ -99,8 +99,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     vectors = vectors.select("vec_id", "vector").where("vector is not null and vec_id is not null")
     parts = max(1, -(-vectors.count() // PART_ROWS))
-    data = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    block = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(-(-parts // 16)))  # bounds the queries of a group
+    # Both sides number parts and blocks as int: equal numbers of two types would go to different partitions and never meet.
+    data = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    block = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(-(-parts // 16))).cast("int")  # bounds the queries of a group
     queries = vectors.where(is_query).withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     data = data.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(-(-parts // 16) - 1))))
 

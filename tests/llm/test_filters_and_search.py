@@ -94,6 +94,22 @@ def test_nearest_vectors(spark, mid_dir):
     assert got == want
 
 
+def test_nearest_vectors_over_many_partitions(spark):
+    points = np.random.default_rng(5).integers(-200, 200, (900, 4))
+    table = spark.createDataFrame([(i, [int(x) for x in p]) for i, p in enumerate(points)], "vec_id long, vector array<long>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as when a table is too large for one partition
+    try:
+        found = nearest.top_matches(table, nearest.F.expr("vec_id % 50 = 0")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    got = {}
+    for r in sorted(found):
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert got == _brute(range(len(points)), points, 5)
+
+
 def test_nearest_prunes_and_breaks_ties(spark):
     rng = np.random.default_rng(3)
     centers = rng.integers(-4000, 4000, (12, 3))
