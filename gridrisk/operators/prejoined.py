@@ -9,6 +9,7 @@ groupings are hash aggregates, and a key that holds a large share of the rows is
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -169,9 +170,11 @@ def distinct_events(merged: DataFrame) -> DataFrame:
 
 
 def distinct_events_approx(merged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct events per clean key from one HyperLogLog++ sketch per
-    key, merged map-side: a single shuffle of sketches, not of event ids."""
-    estimate = F.approx_count_distinct("event", rsd).cast("bigint").alias("storm_event_count_est")
+    """Estimated distinct events per clean key from one HyperLogLog sketch per key, merged map-side: a
+    single shuffle of sketches, not of event ids. ``rsd`` bounds the standard error. A sketch
+    grows with its key's events, so many keys with few events each need little memory."""
+    size = math.ceil(2 * math.log2(1.04 / rsd))  # a sketch of 2**size registers errs by 1.04 / sqrt(2**size)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("event", size)).alias("storm_event_count_est")
     return _keyed(merged.select(entity_key(), _present("event_id").alias("event")).groupBy("key").agg(estimate))
 
 

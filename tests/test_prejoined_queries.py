@@ -57,6 +57,13 @@ def test_approx_distinct_within_bounds(spark):
     assert not big or sum(big) / len(big) <= 0.03
 
 
+def test_sketches_hold_few_events_as_they_are(spark):
+    # A sketch of full size from the start would only come near the number.
+    rows = spark.range(200 * 150).selectExpr("string(id % 200) as utility_number", "'TX' as state", "string(id) as event_id")
+    got = plans.ops.distinct_events_approx(rows.union(rows)).collect()
+    assert {r.storm_event_count_est for r in got} == {150} and len(got) == 200
+
+
 def test_approx_cutoffs_within_rank(spark):
     from gridrisk.operators.prejoined import collapse
     from gridrisk.sources.tables import read_table
