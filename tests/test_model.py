@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridrisk.operators import features as feat
+from gridrisk.operators import model as operators
 from gridrisk.operators.model import binary_metrics, fit_model, load_model, load_version, predict, save_model, score
 from gridrisk.operators.training_source import category_domains, feature_contract, normalize_table
 from gridrisk.plans import model as plans
@@ -197,3 +198,9 @@ def test_training_runs_are_recorded(spark, small_dir):
     n = read_table(spark, small_dir, "risk_training").count()
     assert (job.n_test, job.n_train) == (math.ceil(n / 4), n - math.ceil(n / 4))
     assert (job.accuracy, job.precision, job.recall, job.f1) == (runs[0].accuracy, runs[0].precision, runs[0].recall, runs[0].f1)
+
+
+def test_passes_over_many_rows_use_all_cores(training):
+    # Trees are the same either way; without cached nodes each pass walks every row down every tree.
+    assert fit_model(training, params={"numTrees": 1, "maxDepth": 2}).stages[-1].getOrDefault("cacheNodeIds")
+    assert [operators._partitions(n) for n in (0, 15_000, 750_000, 2_400_001)] == [16, 16, 24, 48]
