@@ -56,6 +56,8 @@ def start_score_stream(
             model = load_version(version, spark)
             loaded.clear()
             loaded[version] = model
+        # One task may read a whole file, but scoring takes far longer than reading.
+        batch = batch.repartition(spark.sparkContext.defaultParallelism)
         out = score_requests(loaded[version], batch, f"{rejects_dir}/batch={batch_id}")
         out.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
