@@ -279,12 +279,10 @@ def daily_scores(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
     Every delivery counts, repeated ones too. The share is null on a day without accepted requests.
     """
-    coerced = coerce_requests(requests, keep=("request_id", "received_at"))
-    day = F.to_date("received_at").alias("arrival_day")
-    good = predict(model, accepted(coerced)).select(day, F.lit(1).alias("good"), "prediction")
-    bad = rejected(coerced).select(day, F.lit(0).alias("good"), F.lit(0).alias("prediction"))
-    counts = good.union(bad).groupBy("arrival_day").agg(
-        F.sum("good").alias("accepted"), F.sum(1 - F.col("good")).alias("rejected"), F.sum("prediction").alias("high")
+    # Rejected requests go through the model too, unused: that costs less than parsing all requests once for each kind.
+    coerced = coerce_requests(requests, keep=("request_id", "received_at")).withColumn("good", F.size("errors") == 0)
+    counts = predict(model, coerced).groupBy(F.to_date("received_at").alias("arrival_day")).agg(
+        F.count_if("good").alias("accepted"), F.count_if(~F.col("good")).alias("rejected"), F.sum(F.when(F.col("good"), F.col("prediction"))).alias("high")
     )
     share = F.try_divide(F.col("high").cast("double"), F.col("accepted").cast("double"))
     return counts.select("arrival_day", "accepted", "rejected", share.alias("high_risk_share"))

@@ -174,6 +174,11 @@ def test_daily_scores_add_up_to_batch_scoring(spark, small_dir):
     assert round(sum(r.accepted * (r.high_risk_share or 0) for r in days)) == sum(scored)
 
 
+def test_daily_scores_parse_requests_once(spark, small_dir):
+    days = plans.daily_scores(plans.stored_model(spark, small_dir), read_table(spark, small_dir, "score_requests"))
+    assert days._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+
+
 def test_stored_model_scores_alike_in_a_fresh_session(spark, small_dir, monkeypatch):
     used, load = [], plans.load_model
     monkeypatch.setattr(plans, "load_model", lambda home, session=None: used.append(session) or load(home, session))
