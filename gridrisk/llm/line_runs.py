@@ -2,22 +2,23 @@
 
 A passage is repeated just if each window of :data:`MIN_WORDS` words in it is. Comparing
 the windows at all words would cost many times the text, so short segments tell first where to look:
-they begin or end at anchors, words chosen by their own hash. Equal windows have the
-same anchors, and one of the two segments at an anchor lies inside the window. Windows without an
-anchor have a segment of their own. Only windows around segments that occur twice are then compared.
+each window names one segment inside it, by the words alone, and neighbours mostly name the same.
+Equal windows name equal segments, so only windows around segments that occur twice are then compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridrisk.llm.quality import _let, words_of
 from gridrisk.session import materialize
 from gridrisk.sources.tables import read_table
 
 MIN_WORDS = 50
-ANCHORS = 16  # one word in so many is an anchor
 
 
 def word_hashes(text: Column) -> Column:
@@ -26,21 +27,42 @@ def word_hashes(text: Column) -> Column:
 
 
 def segments(words: Column, min_words: int = MIN_WORDS) -> Column:
-    """Structs of ``key`` and ``start``: equal windows of ``min_words`` words, given by their hashes, hold an equal segment at the same place."""
-    length = min_words // 2 + 1
-    n = F.size(words)
-
-    def starts(anchors: Column) -> Column:
-        edges = F.concat(F.array(F.lit(-1)), anchors, F.array(n))
-        gaps = F.filter(F.transform(edges, lambda a, i: F.struct(a.alias("a"), F.get(edges, i + 1).alias("b"))), lambda g: g["b"] - g["a"] > min_words)
-        between = F.flatten(F.transform(gaps, lambda g: F.sequence(g["a"] + 1, g["b"] - min_words)))
-        every = F.concat(anchors, F.transform(anchors, lambda a: a - length + 1), between)
-        return F.array_distinct(F.filter(every, lambda s: (s >= 0) & (s + length <= n)))
+    """Structs of ``key`` and ``start``: equal windows of ``min_words`` words, given by their hashes, hold an equal segment at the same place.
 
-    is_anchor = lambda w, i: F.when(w.bitwiseAND(F.lit(ANCHORS - 1)) == 0, i)
-    anchors = F.array_compact(F.transform(words, is_anchor))
+    It is the one whose first two words have the lowest hash of all segments in the window. Only every fourth hash
+    counts; windows without one have a segment at their start.
+    """
+    length = min_words // 2 + 1
+    reach = min_words - length + 1  # so many segments begin in a window
+    end = F.size(words) - length + 1
+    place = lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+    def ranked(w: Column, i: Column) -> Column:
+        # Hash and place in one number, which is quick to compare.
+        pair = w.bitwiseXOR(F.shiftright(F.get(words, i + 1), 7))
+        return F.when(pair.bitwiseAND(F.lit(3)) == 0, F.shiftleft(pair, 32).bitwiseOR(i.cast("long")))
+
+    def lowest(marks: Column) -> Column:
+        # Without those that have a lower one on both sides in every window.
+        def needed(x: Column, i: Column) -> Column:
+            a, b = F.get(marks, i - 1), F.get(marks, i + 1)
+            return F.coalesce((x < a) | (x < b) | (place(b) - place(a) > reach), F.lit(True))
+
+        return F.filter(marks, needed)
+
+    def between(edges: Column) -> Column:
+        gaps = F.filter(F.transform(edges, lambda a, i: F.struct(a.alias("a"), F.get(edges, i + 1).alias("b"))), lambda g: g["b"] - g["a"] > reach)
+        return F.flatten(F.transform(gaps, lambda g: F.sequence(g["a"] + 1, g["b"] - reach)))
+
+    def starts(marks: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), F.transform(marks, place), F.array(end))
+        # Each pass leaves fewer. After four, few are left that no window needs.
+        few = reduce(_let, [lowest] * 4, marks)
+        return F.concat(F.transform(few, place), _let(edges, between))
+
+    marks = F.filter(F.array_compact(F.transform(words, ranked)), lambda x: place(x) < end)
     key = lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(length))).alias("key"), s.alias("start"))
-    return F.when(n >= min_words, F.transform(_let(anchors, starts), key))
+    return F.when(end >= reach, F.transform(_let(marks, starts), key))
 
 
 def joined_windows(starts: Column, min_words: int) -> Column:
@@ -75,9 +97,8 @@ def without(text: Column, cuts: Column) -> Column:
     return _let(cuts, lambda c: _let(split(text), lambda old: _let(split(_let(pieces, lambda p: rest(p, c))), lambda new: lines(old, new, c))))
 
 
-def later_copies(texts: DataFrame) -> DataFrame:
-    """``row_key`` of the ``texts`` that a smaller id has too."""
-    keys = materialize(texts.where("text is not null").select("row_key", "id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")), "digests")
+def later_copies(keys: DataFrame) -> DataFrame:
+    """``row_key`` of the texts, given by their ``digest``, that a smaller id has too."""
     first = keys.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return keys.join(first, "digest").where("id > first").select("row_key").distinct()
 
@@ -97,14 +118,16 @@ def drop_repeated_runs(
     limits = docs.agg(F.min(id_column).alias("low"), F.max(id_column).alias("high")).first()
     own_id = F.coalesce(id_column, F.lit((limits["low"] or 0) - 1))  # a document without an id comes first
     texts = docs.select("row_key", own_id.alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    copies = later_copies(texts)
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    keys = materialize(texts.where("text is not null").select("row_key", "id", "text_key", F.length("text").alias("length"), digest.alias("digest")), "digests")
+    copies = later_copies(keys)
 
-    found = texts.select("text_key", F.explode(_let(word_hashes(F.col("text")), lambda w: segments(w, min_words))).alias("segment"))
-    found = materialize(found.select("text_key", "segment.*"), "segments")
-    # Copies of a whole text have their segments at the same places, which doesn't count.
-    spot = F.xxhash64("text_key", "start")
-    twice = found.groupBy("key").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("key")
-    places = found.join(twice, "key", "left_semi").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
+    found = texts.select("text_key", F.explode(_let(word_hashes(F.col("text")), lambda w: segments(w, min_words))).alias("segment")).select("text_key", "segment.*")
+    # Copies of a whole text have their segments at the same places, which doesn't count. They go as a whole, so only the first is searched.
+    spot, same = F.xxhash64("text_key", "start"), Window.partitionBy("key")
+    twice = found.select("text_key", "start", F.min(spot).over(same).alias("a"), F.max(spot).over(same).alias("b")).where("a != b")
+    searched = keys.join(copies, "row_key", "left_anti").select("text_key", "row_key").distinct()
+    places = twice.groupBy("text_key").agg(F.collect_set("start").alias("starts")).join(searched, "text_key").select("row_key", "starts")
 
     def windows(words: Column) -> Column:
         around = lambda s: F.sequence(F.greatest(s - (min_words - min_words // 2 - 1), F.lit(0)), s)
@@ -113,15 +136,14 @@ def drop_repeated_runs(
         return F.transform(fitting, lambda s: F.struct(F.xxhash64(F.slice(words, s + 1, F.lit(min_words))).alias("rank"), s.alias("start")))
 
     # Id and word make one number to compare: a long if all fit, else a decimal.
-    longest = (found.agg(F.max("start")).first()[0] or 0) + min_words
+    longest = (keys.agg(F.max("length")).first()[0] or 0) + 1
     kind = "long" if max(abs(int(x or 0)) + 2 for x in limits) * longest < 1 << 63 else "decimal(38,0)"
     place = F.col("id").cast(kind) * F.lit(longest).cast("long" if kind == "long" else "decimal(12,0)") + F.col("run.start")
-    runs = texts.join(places, "text_key").select("row_key", "id", F.explode(_let(word_hashes(F.col("text")), windows)).alias("run"))
-    runs = materialize(runs.select("row_key", "run.rank", place.cast(kind).alias("place")), "windows")
-    first = runs.groupBy("rank").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = runs.join(first.select("rank", "first"), "rank").where("place > first")
-    start = F.pmod("place", F.lit(longest)).cast("int")
-    gone = later.groupBy("row_key").agg(F.sort_array(F.collect_set(start)).alias("gone"))
+    # The texts are joined here by the same key and with the same columns as at the end, so Spark moves them once for both.
+    runs = docs.join(places, "row_key").select("row_key", own_id.alias("id"), F.explode(_let(word_hashes(F.col(text_column)), windows)).alias("run"))
+    runs = runs.select("row_key", "run.rank", "run.start", place.cast(kind).alias("place"))
+    later = runs.withColumn("first", F.min("place").over(Window.partitionBy("rank"))).where("place > first")
+    gone = later.groupBy("row_key").agg(F.sort_array(F.collect_set("start")).alias("gone"))
     gone = gone.join(copies.withColumn("is_copy", F.lit(True)), "row_key", "full")
 
     text = F.col(text_column)

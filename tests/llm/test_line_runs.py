@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from gridrisk.llm import line_runs
 
 
@@ -68,6 +70,28 @@ def test_against_all_word_windows(spark):
         assert {r.doc_id: r.text.split() for r in got} == want
 
 
+def test_segments_are_few_and_shared(spark):
+    rng = random.Random(17)
+    words = [rng.randrange(-(2**63), 2**63) for _ in range(4000)]
+    rows = [(0, words)] + [(k, words[k : k + 50]) for k in range(1, 200)]
+    found = spark.createDataFrame(rows, "at int, words array<long>").select("at", line_runs.segments(F.col("words")).alias("segments")).collect()
+    whole = {(s.key, s.start) for s in found[0].segments}
+    assert len(found[0].segments) <= 4000 / 8
+    # Each window of 50 words has a segment of the whole text, at the same place.
+    assert all(whole & {(s.key, s.start + r["at"]) for s in r.segments} for r in found)
+
+
+def test_texts_are_moved_once(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = line_runs.documents_without_repeats(spark, small_dir)
+        got.collect()
+        plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"ReusedExchange \[[^\]]*text#", plan)
+
+
 def test_copies_of_whole_texts(spark):
     rng = random.Random(13)
     words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
