@@ -15,14 +15,24 @@ def coded_storms(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
     """Storm rows whose state text maps to a code, as (state code, id, type, amounts).
 
     ``lookup`` is the state-code table, or a fixed ``{NAME: code}`` map. Rows
-    whose upper-cased, untrimmed state maps to nothing are dropped.
+    whose upper-cased, untrimmed state maps to nothing are dropped. The sums of
+    :func:`storm_sums` get their codes likewise and stay sums.
     """
     if isinstance(lookup, dict):
         coded = storms.withColumn("_code", state_code_from_map("state", lookup))
     else:
         coded = add_state_code(storms, lookup, "state", "_code")
-    return coded.where(F.col("_code").isNotNull()).select(
-        F.col("_code").alias("state"),
+    coded = coded.where(F.col("_code").isNotNull()).withColumn("state", F.col("_code")).drop("_code")
+    return coded if _are_sums(storms) else _parsed(coded)
+
+
+def _are_sums(storms: DataFrame) -> bool:
+    return "_rows" in storms.columns
+
+
+def _parsed(storms: DataFrame) -> DataFrame:
+    return storms.select(
+        "state",
         "event_id",
         "event_type",
         parse_amount("damage_property").alias("property_usd"),
@@ -30,13 +40,40 @@ def coded_storms(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
     )
 
 
+def _sums_of_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("state", "event_type").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("event_id").alias("_ids"),
+        money_sum("property_usd").alias("_property"),
+        money_sum("crops_usd").alias("_crops"),
+    )
+
+
+def _sums_of_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("state", "event_type").agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_ids").alias("_ids"),
+        money_total("_property").alias("_property"),
+        money_total("_crops").alias("_crops"),
+    )
+
+
+def storm_sums(storms: DataFrame) -> DataFrame:
+    """Storm rows added up per state text and event type.
+
+    :func:`storm_rollup` takes these in place of the rows. Stored once, they give
+    rollups by several lookups without another pass over the rows.
+    """
+    return _sums_of_rows(_parsed(storms))
+
+
 def _smallest_mode(value: str, count: str) -> F.Column:
     # Highest count first, then the smallest value; null values never win.
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct((-F.col(count)).alias("c"), F.col(value).alias("v"))))
 
 
 def storm_rollup(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
-    """One row per state code with at least one mapped storm row.
+    """One row per state code with at least one mapped storm row, from storm rows or their :func:`storm_sums`.
 
     ``storm_event_count`` counts rows with an event id, repeats included;
     damages sum the parsed amounts of all rows; ``primary_storm_type`` is the
@@ -45,16 +82,8 @@ def storm_rollup(storms: DataFrame, lookup: DataFrame | dict) -> DataFrame:
     Two aggregation levels: (state, type) first, which combines map-side even
     for a state holding most rows, then state over at most a few hundred rows.
     """
-    per_type = (
-        coded_storms(storms, lookup)
-        .groupBy("state", "event_type")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count("event_id").alias("_ids"),
-            money_sum("property_usd").alias("_property"),
-            money_sum("crops_usd").alias("_crops"),
-        )
-    )
+    coded = coded_storms(storms, lookup)
+    per_type = _sums_of_sums(coded) if _are_sums(storms) else _sums_of_rows(coded)
     return per_type.groupBy("state").agg(
         F.sum("_ids").alias("storm_event_count"),
         F.coalesce(_smallest_mode("event_type", "_rows"), F.lit(UNKNOWN)).alias("primary_storm_type"),

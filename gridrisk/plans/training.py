@@ -37,7 +37,7 @@ from gridrisk.operators.reliability import (
 )
 from gridrisk.operators.roster import conform_columns, drop_missing
 from gridrisk.operators.states import state_code_column
-from gridrisk.operators.storms import coded_storms, mode_smallest, storm_rollup, storm_state_rejects
+from gridrisk.operators.storms import coded_storms, mode_smallest, storm_rollup, storm_state_rejects, storm_sums
 from gridrisk.operators.territory import county_count, county_counts_by_key, county_profile, county_profile_by_key
 from gridrisk.schemas import TARGET, TRAINING_COLUMNS
 from gridrisk.session import materialize, run_folder
@@ -221,13 +221,13 @@ def training_from_files(
 
     Each source is a file or a folder of files. A missing source, sheet or
     named column is an error. The files are decoded once: both tables read the rows from the
-    shared folder. Writes both as CSV to the given paths, replacing what
+    shared folder, and of the storms only their sums. Writes both as CSV to the given paths, replacing what
     is there, and returns the written training table.
     """
     roster = materialize(workbook_scan(spark, roster_books, "States", 1, ROSTER_COLUMNS), "roster")
     territory = materialize(workbook_scan(spark, territory_books, "Counties_States", 0, TERRITORY_COLUMNS), "territory")
     cells = materialize(reliability_sheet(spark, reliability_books), "reliability")
-    storms = materialize(csv_scan(spark, storm_csv, STORM_COLUMNS), "storms")
+    storms = materialize(storm_sums(csv_scan(spark, storm_csv, STORM_COLUMNS)), "storm_sums")
     store_wide_profile(build_wide_profile(roster, territory, cells, storms), profile_path)
     return store_training_table(unlabelled_rows(roster, territory, cells, storms, codes), table_path)
 

@@ -2,7 +2,7 @@
 
 from gridrisk.operators import prejoined as pj
 from gridrisk.operators.labels import risk_cutoffs, risk_label
-from gridrisk.operators.storms import mode_smallest, storm_rollup
+from gridrisk.operators.storms import mode_smallest, storm_rollup, storm_sums
 from gridrisk.operators.territory import county_count, county_profile
 
 MERGED = (
@@ -52,6 +52,35 @@ def test_mode_smallest_and_rollup(spark):
     assert roll["IA"] == (1, "Unknown", 0.0, 0.0)
 
 
+def test_stored_sums_give_every_rollup(spark):
+    storms = spark.createDataFrame(
+        [
+            ("1", "Texas", "Wind", "1K", "0"),
+            ("1", "TEXAS", "Hail", "0.0000001", None),
+            ("2", "Tejas", "Hail", "7e15B", "1M"),
+            (None, "Texas", "Wind", "3K", "x"),
+            ("3", "TEXAS", "Hail", "", "2"),
+            ("4", "Iowa", None, None, None),
+            ("5", " Texas", "Wind", "9K", "9K"),
+            ("6", None, "Wind", "9K", "9K"),
+            ("7", "Texas", None, "1", None),
+        ]
+        + [("8", "texas", "", "1", "1")] * 2,
+        "event_id string, state string, event_type string, damage_property string, damage_crops string",
+    )
+    codes = spark.createDataFrame([("TEXAS", "TX"), ("TEJAS", "TX"), ("IOWA", "IA")], "state_name string, state_code string")
+    sums = storm_sums(storms)
+    assert {(r.state, r.event_type): r._rows for r in sums.where("state in ('Texas', 'texas')").collect()} == {
+        ("Texas", "Wind"): 2,
+        ("Texas", None): 1,
+        ("texas", ""): 2,
+    }
+    for lookup in (codes, {"TEXAS": "TX"}):
+        assert sorted(storm_rollup(sums, lookup).collect()) == sorted(storm_rollup(storms, lookup).collect())
+    assert storm_rollup(sums, codes).where("state = 'TX'").first()[1:3] == (7, "Hail")
+    assert storm_rollup(storm_sums(storms.limit(0)), codes).isEmpty()
+
+
 def test_first_non_empty(spark):
     m = merged_rows(
         spark,
