@@ -13,7 +13,9 @@ import math
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,13 +27,17 @@ _NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _M = "{%s}" % _NS["m"]
-_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_LETTERS = re.compile("[A-Z]+")
+_CHUNK_BYTES = 1 << 16
 _BATCH_ROWS = 10_000
 
 CELLS_SCHEMA = "path string, row_no bigint, cells array<string>"
 
 
+@cache
 def _column_index(letters: str) -> int:
+    if not _LETTERS.fullmatch(letters):
+        raise ValueError(f"no column {letters!r}")
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
@@ -54,15 +60,37 @@ def _sheet_member(zf: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
+def _children(xml: IO[bytes], parent: str) -> Iterator[ET.Element]:
+    """The elements right under ``parent``, a path from the root, as they become complete.
+
+    They are looked for once per chunk of the file and then leave the tree. So memory holds only a chunk's
+    elements, and Python isn't called for each of the many elements inside them.
+    """
+    builder = ET.TreeBuilder()
+    top = builder.start("top", {})  # the parser adds the root to it
+    parser = ET.XMLParser(target=builder)
+    found = None
+    while chunk := xml.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        found = top.find(parent) if found is None else found
+        if found is not None:
+            complete = found[:-1]  # the last one may still be open
+            del found[:-1]
+            yield from complete
+    parser.close()
+    found = top.find(parent) if found is None else found
+    yield from found if found is not None else ()
+
+
+def _text(el: ET.Element) -> str:
+    return "".join([t.text or "" for t in el.iter(f"{_M}t")])
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    out = []
-    for _, si in ET.iterparse(zf.open("xl/sharedStrings.xml")):
-        if si.tag == f"{_M}si":
-            out.append("".join(t.text or "" for t in si.iter(f"{_M}t")))
-            si.clear()
-    return out
+    with zf.open("xl/sharedStrings.xml") as xml:
+        return [_text(si) for si in _children(xml, f"{_M}sst") if si.tag == f"{_M}si"]
 
 
 def _number_text(v: str) -> str:
@@ -79,7 +107,7 @@ def _number_text(v: str) -> str:
 def _cell_text(c, strings: list[str]) -> str | None:
     t = c.get("t")
     if t == "inlineStr":
-        return "".join(x.text or "" for x in c.iter(f"{_M}t"))
+        return _text(c)
     v = c.find(f"{_M}v")
     if v is None or v.text is None:
         return None
@@ -100,20 +128,20 @@ def sheet_rows(content: bytes, sheet: str):
             raise ValueError(f"no sheet {sheet!r}")
         strings = _shared_strings(zf)
         next_row = 0
-        for _, el in ET.iterparse(zf.open(member)):
-            if el.tag != f"{_M}row":
-                continue
-            r = el.get("r")
-            row_no = int(r) - 1 if r else next_row
-            cells: list[str | None] = []
-            for i, c in enumerate(el.iter(f"{_M}c")):
-                ref = c.get("r")
-                pos = _column_index(_REF.match(ref).group(1)) if ref else len(cells)
-                cells.extend([None] * (pos - len(cells)))
-                cells.append(_cell_text(c, strings))
-            yield row_no, cells
-            next_row = row_no + 1
-            el.clear()
+        with zf.open(member) as xml:
+            for row in _children(xml, f"*/{_M}sheetData"):
+                if row.tag != f"{_M}row":
+                    continue
+                r = row.get("r")
+                row_no = int(r) - 1 if r else next_row
+                cells: list[str | None] = []
+                for c in row.iter(f"{_M}c"):
+                    ref = c.get("r")
+                    pos = _column_index(ref.rstrip("0123456789")) if ref else len(cells)
+                    cells.extend([None] * (pos - len(cells)))
+                    cells.append(_cell_text(c, strings))
+                yield row_no, cells
+                next_row = row_no + 1
 
 
 def named_rows(rows: Iterable[tuple[int, list]], header_row: int, headers: list[str]) -> Iterator[list]:

@@ -1,5 +1,6 @@
 """CSV and workbook sources on files written by the tests."""
 
+import tracemalloc
 import zipfile
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gridrisk.sources.csv import csv_scan, csv_sink, read_back, training_scan
-from gridrisk.sources.workbook import ROSTER_COLUMNS, workbook_scan
+from gridrisk.sources.workbook import ROSTER_COLUMNS, sheet_rows, workbook_scan
 
 ODD_TEXT = [
     (" a ", 'q"uo,te', "line1\nline2", ""),
@@ -110,3 +111,29 @@ def test_workbook_scan(spark, tmp_path):
     assert sorted(map(tuple, got), key=repr) == sorted(
         [("2024", "1001", 'Texas Co, "East"', " TX ", None), (None, "0042", None, None, "Municipal")], key=repr
     )
+
+
+def test_rows_leave_memory_once_read(tmp_path):
+    count = 100_000
+    _xlsx(str(tmp_path / "long.xlsx"), {"S": "".join(f'<row r="{i}"><c r="C{i}"><v>{i}.0</v></c></row>' for i in range(1, count + 1))})
+    content = (tmp_path / "long.xlsx").read_bytes()
+    tracemalloc.start()
+    try:
+        assert all(row == (i, [None, None, str(i + 1)]) for i, row in enumerate(sheet_rows(content, "S")))
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+    assert sum(1 for _ in sheet_rows(content, "S")) == count
+
+
+def test_odd_cells_and_rows(tmp_path):
+    runs = '<row><c t="inlineStr"><is><r><t>two </t></r><r><t>runs</t></r></is></c><c/><c t="b"><v>1</v></c></row>'
+    sheets = {"Odd": f'{runs}<row r="4"/><row><c r="AB5" t="s"><v>0</v></c><c t="inlineStr"><is><t/></is></c></row>', "Empty": ""}
+    _xlsx(str(tmp_path / "odd.xlsx"), sheets)
+    content = (tmp_path / "odd.xlsx").read_bytes()
+    assert list(sheet_rows(content, "Odd")) == [
+        (0, ["two runs", None, "TRUE"]),
+        (3, []),
+        (4, [None] * 27 + ['Texas Co, "East"', ""]),
+    ]
+    assert list(sheet_rows(content, "Empty")) == []
